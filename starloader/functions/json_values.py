@@ -244,3 +244,17 @@ def unwrap_extended_json(text: Column) -> Column:
         return F.when(ntz.isNotNull(), json_quote(F.date_format(ntz, "yyyy-MM-dd HH:mm:ss.SSSSSS"))).otherwise(w)
 
     return F.aggregate(wrappers, step, lambda acc, w: F.replace(acc, w, formatted(w)))
+
+
+def object_without(doc: Column, field: str) -> Column:
+    """JSON object text of ``doc`` with one top-level field removed, other fields in order."""
+    vm = variant_fields(doc)
+    tm = text_fields(doc)
+    keys = F.filter(F.map_keys(vm), lambda k: k != F.lit(field))
+    body = F.array_join(F.transform(keys, lambda k: F.concat(json_quote(k), F.lit(":"), value_json(vm[k], tm[k]))), ",")
+    return F.when(vm.isNotNull(), F.concat(F.lit("{"), body, F.lit("}")))
+
+
+def canonical_json(text: Column) -> Column:
+    """JSON text with object keys sorted and numbers normalised, for equality as parsed JSON."""
+    return F.coalesce(F.to_json(F.try_parse_json(text)), text)
