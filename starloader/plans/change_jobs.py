@@ -111,3 +111,32 @@ def cdc_hot_documents(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The log as a key-compacted topic keeps it."""
     return monitoring.log_compaction(read_change_log(spark, folder))
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return, used by the tests.
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS n_copies
+FROM change_log GROUP BY topic, "partition", "offset" HAVING count(*) > 1
+"""
+
+LOG_COMPACTION_SQL = """
+SELECT topic, key, "partition", "offset", value FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, key ORDER BY "offset" DESC, "partition" DESC) AS rn
+  FROM (SELECT DISTINCT key, value, topic, "partition", "offset" FROM change_log) WHERE key IS NOT NULL)
+WHERE rn = 1 AND value IS NOT NULL
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM change_log),
+n AS (SELECT *, lead("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT topic, "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS n_missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+LATE_EVENTS_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM change_log),
+h AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high FROM m)
+SELECT topic, "partition", "offset", "timestamp", (epoch_us(high) - epoch_us("timestamp")) // 1000 AS behind_ms
+FROM h WHERE epoch_us(high) - epoch_us("timestamp") > 3600000000
+"""

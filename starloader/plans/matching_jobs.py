@@ -87,3 +87,39 @@ def match_column_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Closest source columns for target columns without an exact-name match."""
     columns, _, star = _inputs(spark, folder)
     return M.column_similarity(columns, star)
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return, used by the tests.
+CATALOG_COLUMNS_SQL = """
+SELECT DISTINCT catalog, table_name, table_pos, column_name, ordinal, data_type FROM catalog_columns
+"""
+
+CATALOG_FOREIGN_KEYS_SQL = """
+SELECT catalog, child_table AS table_name, constraint_name, ordinal, child_column AS local_column,
+       parent_table AS foreign_table, parent_column AS foreign_column
+FROM catalog_fks
+"""
+
+FK_GRAPH_SQL = """
+SELECT catalog, child_table AS table_name, parent_table AS neighbour FROM catalog_fks
+UNION
+SELECT catalog, parent_table AS table_name, child_table AS neighbour FROM catalog_fks
+"""
+
+JOIN_KEYS_SQL = """
+SELECT catalog, child_table AS table_a, parent_table AS table_b, constraint_name, ordinal,
+       child_column AS column_a, parent_column AS column_b
+FROM catalog_fks WHERE child_table <> parent_table
+UNION ALL
+SELECT catalog, parent_table, child_table, constraint_name, ordinal, parent_column, child_column
+FROM catalog_fks WHERE child_table <> parent_table
+"""
+
+FACT_TABLE_SQL = """
+WITH t AS (SELECT DISTINCT column_name FROM star_columns WHERE target = 'fact_table'),
+c AS (SELECT DISTINCT catalog, table_name, table_pos, column_name FROM catalog_columns),
+s AS (SELECT c.catalog, c.table_name, min(c.table_pos) AS pos, list_sort(list_distinct(list(c.column_name))) AS shared
+      FROM c JOIN t USING (column_name) GROUP BY c.catalog, c.table_name)
+SELECT catalog, table_name AS fact_source, shared FROM (
+  SELECT *, row_number() OVER (PARTITION BY catalog ORDER BY pos, table_name) AS rn FROM s) WHERE rn = 1
+"""

@@ -391,3 +391,57 @@ def lake_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) stating what some of these jobs return, used by the tests.
+LAKE_ORDERS_SQL = "SELECT * FROM lake_orders"
+
+PAYMENTS_APPENDED_TWICE_SQL = "SELECT * FROM lake_payments UNION ALL SELECT * FROM lake_payments"
+
+CLIENT_DENORMALIZED_SQL = """
+SELECT DISTINCT c.*, p.check_id, p.payment_date, p.amount, o.order_id, o.order_date, o.required_date,
+       o.shipped_date, o.status, o.comments
+FROM lake_clients c
+LEFT JOIN lake_payments p ON c.client_id = p.client_id
+LEFT JOIN lake_orders o ON c.client_id = o.client_id
+"""
+
+CLIENT_CONFORMED_SQL = """
+SELECT DISTINCT c.client_id, c.client_name, c.first_name, c.last_name, c.phone, c.address_line_1,
+       c.address_line_2, c.city, c.state, c.zip_code, c.country, CAST(NULL AS BIGINT) AS employee_id,
+       c.credit_limit, p.check_id
+FROM lake_clients c LEFT JOIN lake_payments p ON c.client_id = p.client_id
+"""
+
+FACT_EXTRACT_SQL = """
+SELECT o.order_id, o.client_id, CAST(o.order_date AS DATE) AS order_date, d.product_id, d.price_one,
+       d.quantity, e.employee_id, f.office_id
+FROM lake_orders o
+JOIN lake_orderdetails d ON o.order_id = d.order_id
+JOIN lake_clients c ON o.client_id = c.client_id
+LEFT JOIN lake_employees e ON c.sales_rep_employee_id = e.employee_id
+JOIN lake_offices f ON e.office_id = f.office_id
+"""
+
+CALENDAR_SQL = """
+WITH r AS (SELECT make_date(year(min(order_date)), 1, 1) AS lo, make_date(year(max(order_date)), 12, 31) AS hi
+           FROM lake_orders),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date, lo FROM r)
+SELECT CAST(date - lo + 1 AS BIGINT) AS sk_time, date, year(date) AS year, quarter(date) AS quarter,
+       month(date) AS month, day(date) AS day_of_month, week(date) AS week_of_year,
+       isodow(date) - 1 AS day_of_week, strftime(date, '%A') AS day_name, strftime(date, '%a') AS day_abbr,
+       strftime(date, '%B') AS month_name, strftime(date, '%b') AS month_abbr,
+       strftime(date, '%Y-%m-%d') AS date_text, strftime(date, '%Y') AS year_text,
+       'Q' || quarter(date) AS quarter_name, lpad(CAST(day(date) AS VARCHAR), 2, '0') AS day_of_month_text,
+       lpad(CAST(week(date) AS VARCHAR), 2, '0') AS week_of_year_text
+FROM d
+"""
+
+ORPHAN_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{child}' AS child_table, '{ccol}' AS child_column, '{parent}' AS parent_table,
+       count(*) AS n_child_rows,
+       count(*) FILTER (WHERE p.v IS NULL) AS n_orphan_rows,
+       count(DISTINCT c.{ccol}) FILTER (WHERE p.v IS NULL) AS n_orphan_keys
+FROM {child} c LEFT JOIN (SELECT DISTINCT {pcol} AS v FROM {parent}) p ON c.{ccol} = p.v
+WHERE c.{ccol} IS NOT NULL"""
+    for child, ccol, parent, pcol in REFERENCES)
