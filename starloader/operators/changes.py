@@ -105,6 +105,16 @@ def reject_reason(parsed: DataFrame) -> Column:
     )
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """Write parsed columns once to the checkpoint folder and read them back.
+
+    Filters on parse results would otherwise be pushed below the parse and
+    evaluate the JSON expressions again per condition; the written table is
+    also what the fold and the profiles read several times.
+    """
+    return df.checkpoint(eager=True)
+
+
 def dead_letter(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """Messages that cannot be applied, with the first reason that holds.
 
@@ -112,10 +122,8 @@ def dead_letter(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     src = distinct_messages(raw) if dedupe else raw
     parsed = parse_messages(src)
-    return (
-        parsed.select(*MESSAGE_ID, reject_reason(parsed).alias("reason"), "key", "value")
-        .where(F.col("reason").isNotNull())
-    )
+    flagged = _written(parsed.select(*MESSAGE_ID, reject_reason(parsed).alias("reason"), "key", "value"))
+    return flagged.where(F.col("reason").isNotNull())
 
 
 def action_of(op: Column, after: Column) -> Column:
@@ -142,16 +150,15 @@ def decode(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     src = distinct_messages(raw) if dedupe else raw
     parsed = parse_messages(src)
-    return (
-        parsed.where(reject_reason(parsed).isNull())
-        .select(
-            "topic", "collection", "doc_id",
-            F.col("offset").alias("seq"), F.col("partition").alias("part"),
-            "op", "before", "after", "patch", "removed",
-            F.col("timestamp").alias("ts"), "src_ts",
-            action_of(F.col("op"), F.col("after")).alias("action"),
-        )
-    )
+    flagged = _written(parsed.select(
+        "topic", "collection", "doc_id",
+        F.col("offset").alias("seq"), F.col("partition").alias("part"),
+        "op", "before", "after", "patch", "removed",
+        F.col("timestamp").alias("ts"), "src_ts",
+        action_of(F.col("op"), F.col("after")).alias("action"),
+        reject_reason(parsed).alias("reason"),
+    ))
+    return flagged.where(F.col("reason").isNull()).drop("reason")
 
 
 def route_collection(decoded: DataFrame) -> DataFrame:
@@ -162,4 +169,6 @@ def route_collection(decoded: DataFrame) -> DataFrame:
 def classify_op(raw: DataFrame) -> DataFrame:
     """Action of every message whose envelope parses with a payload object."""
     parsed = parse_messages(distinct_messages(raw))
-    return parsed.where("payload_ok").select(*MESSAGE_ID, "op", action_of(F.col("op"), F.col("after")).alias("action"))
+    flagged = _written(parsed.select(*MESSAGE_ID, "op", action_of(F.col("op"), F.col("after")).alias("action"),
+                                     "payload_ok"))
+    return flagged.where("payload_ok").drop("payload_ok")
