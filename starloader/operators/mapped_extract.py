@@ -13,7 +13,6 @@ from collections import deque
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloader.operators.warehouse import broadcast_if_small
 
 
 def _prefixed(df: DataFrame, table: str) -> DataFrame:
@@ -60,7 +59,7 @@ def extract_from_mapping(lake: dict[str, DataFrame], mapping_rows, keys, wanted)
                 needed.append(step)
     out = _prefixed(lake[fact_source], fact_source)
     for child, parent, pairs in needed:
-        right = broadcast_if_small(_prefixed(lake[parent], parent))
+        right = _prefixed(lake[parent], parent)
         cond = None
         for ccol, pcol in pairs:
             term = F.col(f"{child}__{ccol}") == F.col(f"{parent}__{pcol}")

@@ -103,7 +103,7 @@ def schema_tree(fks: DataFrame, roots: DataFrame) -> DataFrame:
         frontier = _materialize(step)
         if frontier.isEmpty():
             break
-        visited = _materialize(visited.unionByName(frontier))
+        visited = visited.unionByName(frontier)
     return visited
 
 

@@ -8,7 +8,10 @@ collected to the driver. Row data stays distributed:
   numbered inside each partition and shifted by per-partition offsets;
 * fact lookups join each natural key to ``min(sk)`` per key, so a repeated
   natural key never multiplies fact rows;
-* small sides are broadcast only after their row count is checked.
+* which side of a join is broadcast is left to Spark: the planner broadcasts
+  a side only when its measured size (written tables report their file
+  sizes) is under ``spark.sql.autoBroadcastJoinThreshold``, and adaptive
+  execution re-checks with the actual shuffle sizes at run time.
 """
 
 from __future__ import annotations
@@ -26,18 +29,6 @@ WAREHOUSE_TYPES = {
     "double precision": "double", "date": "date", "timestamp without time zone": "timestamp_ntz",
 }
 FACT_KEYS = ("sk_client", "sk_product", "sk_employee", "sk_office", "sk_order_time")
-BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The count reads at most ``max_rows + 1`` rows. Beyond the bound the plain
-    DataFrame is returned and the join shuffles (adaptive execution can still
-    switch to a broadcast at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
 
 
 @dataclass(frozen=True)
@@ -201,8 +192,8 @@ def fact_extract(orders: DataFrame, details: DataFrame, clients: DataFrame,
     return (
         d.join(o, "order_id")
         .join(c, "client_id")
-        .join(broadcast_if_small(e), F.col("sales_rep_employee_id") == F.col("employee_id"), "left")
-        .join(broadcast_if_small(f), F.col("e_office_id") == F.col("office_id"))
+        .join(e, F.col("sales_rep_employee_id") == F.col("employee_id"), "left")
+        .join(f, F.col("e_office_id") == F.col("office_id"))
         .select("order_id", "client_id", "order_date", "product_id", "price_one", "quantity",
                 "employee_id", "office_id")
     )
@@ -228,10 +219,10 @@ def lookup_keys(extract: DataFrame, dims: dict[str, DataFrame], cal: DataFrame)
     ]
     out = extract
     for dim_name, fact_col, dim_col, sk, key_type in specs:
-        keys = broadcast_if_small(_first_key(dims[dim_name], dim_col, sk))
+        keys = _first_key(dims[dim_name], dim_col, sk)
         probe = F.col(fact_col) if key_type is None else F.col(fact_col).cast(key_type)
         out = out.join(keys, probe == F.col("_nk"), "left").drop("_nk")
-    times = broadcast_if_small(cal.select(F.col("date").alias("_d"), F.col("sk_time").alias("sk_order_time")))
+    times = cal.select(F.col("date").alias("_d"), F.col("sk_time").alias("sk_order_time"))
     out = out.join(times, F.col("order_date") == F.col("_d"), "left").drop("_d")
     return out.select(*extract.columns, *FACT_KEYS)
 
@@ -283,7 +274,7 @@ def check_constraints(star: DataFrame, tables: dict[str, DataFrame]) -> DataFram
             dim_target = by_key.get(c) or (by_key.get("sk_time") if c == "sk_order_time" else None)
             if dim_target is not None and dim_target in tables:
                 dim_sk = surrogate[dim_target]
-                dkeys = broadcast_if_small(tables[dim_target].select(F.col(dim_sk).alias("_k")).distinct())
+                dkeys = tables[dim_target].select(F.col(dim_sk).alias("_k")).distinct()
                 orphans = df.where(F.col(c).isNotNull()).join(dkeys, F.col(c) == F.col("_k"), "left_anti")
                 parts.append(orphans.agg(F.count("*").alias("n")).select(
                     F.lit(r.target).alias("target"), F.lit(c).alias("column_name"),

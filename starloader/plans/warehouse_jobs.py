@@ -298,7 +298,7 @@ def star_revenue_by_month_line(spark: SparkSession, folder: str) -> DataFrame:
     star = LoadedStar(spark, folder)
     cal = star.table("dim_time").select(F.col("sk_time").alias("sk_order_time"), "year", "month")
     prod = star.table("dim_product").select("sk_product", "product_line")
-    facts = _facts_with(star).join(W.broadcast_if_small(cal), "sk_order_time").join(W.broadcast_if_small(prod), "sk_product")
+    facts = _facts_with(star).join(cal, "sk_order_time").join(prod, "sk_product")
     return facts.groupBy("year", "month", "product_line").agg(
         F.sum(F.col("price_one") * F.col("quantity")).alias("revenue"), F.count("*").alias("n_lines"))
 
@@ -307,7 +307,7 @@ def star_top_clients(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
     """The ``n`` clients with the highest revenue."""
     star = LoadedStar(spark, folder)
     clients = star.table("dim_client").select("sk_client", "client_id", "client_name")
-    per = (_facts_with(star).join(W.broadcast_if_small(clients), "sk_client")
+    per = (_facts_with(star).join(clients, "sk_client")
            .groupBy("client_id").agg(F.sum(F.col("price_one") * F.col("quantity")).alias("revenue"),
                                      F.count("*").alias("n_lines"),
                                      F.min(F.struct("sk_client", "client_name")).alias("c")))
@@ -322,7 +322,7 @@ def star_office_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue rolled up office → country → territory → total."""
     star = LoadedStar(spark, folder)
     offices = star.table("dim_office").select("sk_office", "territory", "country", "office_id")
-    facts = _facts_with(star).join(W.broadcast_if_small(offices), "sk_office")
+    facts = _facts_with(star).join(offices, "sk_office")
     rolled = facts.rollup("territory", "country", "office_id").agg(
         F.sum(F.col("price_one") * F.col("quantity")).alias("revenue"), F.count("*").alias("n_lines"),
         F.grouping_id().alias("gid"))
@@ -335,7 +335,7 @@ def star_distinct_clients_approx(spark: SparkSession, folder: str) -> DataFrame:
     star = LoadedStar(spark, folder)
     cal = star.table("dim_time").select(F.col("sk_time").alias("sk_order_time"), "year", "month")
     clients = star.table("dim_client").select("sk_client", "client_id")
-    facts = _facts_with(star).join(W.broadcast_if_small(cal), "sk_order_time").join(clients, "sk_client")
+    facts = _facts_with(star).join(cal, "sk_order_time").join(clients, "sk_client")
     return facts.groupBy("year", "month").agg(
         F.count("*").alias("n_lines"), F.approx_count_distinct("client_id", 0.01).cast("double").alias("clients_est"))
 
