@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloader.operators import changes, fold, monitoring
 from starloader.sources.tables import read_change_log
+from starloader.session import job
 
 POINT_IN_TIME = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -21,93 +22,111 @@ def decoded_events(spark: SparkSession, folder: str, dedupe: bool = True) -> Dat
     return changes.decode(read_change_log(spark, folder), dedupe=dedupe)
 
 
+@job
 def cdc_unwrap_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Payload text of every distinct message."""
     return changes.unwrap_envelope(changes.distinct_messages(read_change_log(spark, folder)))
 
 
+@job
 def cdc_decode_change(spark: SparkSession, folder: str) -> DataFrame:
     """Usable change events with operation, document id, images and patch."""
     return decoded_events(spark, folder).select(
         "topic", "collection", "doc_id", "seq", "part", "op", "before", "after", "patch", "removed", "ts", "src_ts")
 
 
+@job
 def cdc_route_collection(spark: SparkSession, folder: str) -> DataFrame:
     """The collection table each usable event goes to."""
     return changes.route_collection(decoded_events(spark, folder))
 
 
+@job
 def cdc_classify_op(spark: SparkSession, folder: str) -> DataFrame:
     """image, patch, delete or unsupported for each message with a payload."""
     return changes.classify_op(read_change_log(spark, folder))
 
 
+@job
 def cdc_dead_letter(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that cannot be applied, with the first failing reason."""
     return changes.dead_letter(read_change_log(spark, folder))
 
 
+@job
 def cdc_apply_insert(spark: SparkSession, folder: str) -> DataFrame:
     """First insert of every document."""
     return fold.apply_inserts(decoded_events(spark, folder, dedupe=False)).drop("part")
 
 
+@job
 def cdc_apply_update(spark: SparkSession, folder: str) -> DataFrame:
     """Inserted documents after their later updates."""
     return fold.apply_updates(decoded_events(spark, folder, dedupe=False))
 
 
+@job
 def cdc_apply_delete(spark: SparkSession, folder: str) -> DataFrame:
     """Documents present after inserts and deletes."""
     return fold.apply_deletes(decoded_events(spark, folder, dedupe=False))
 
 
+@job
 def cdc_current_state(spark: SparkSession, folder: str) -> DataFrame:
     """Current fields of every live document of every collection."""
     return fold.current_state(decoded_events(spark, folder, dedupe=False))
 
 
+@job
 def cdc_point_in_time_state(spark: SparkSession, folder: str, at: dt.datetime = POINT_IN_TIME) -> DataFrame:
     """Documents as they stood at ``at``, by source time."""
     events = decoded_events(spark, folder, dedupe=False).where(F.col("src_ts") < F.lit(at))
     return fold.current_state(events)
 
 
+@job
 def cdc_doc_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: writes, patches, deletes, first and last change, alive now."""
     return monitoring.doc_lifecycle(decoded_events(spark, folder))
 
 
+@job
 def cdc_event_stats_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Events and documents per day, collection and operation."""
     return monitoring.event_stats_daily(decoded_events(spark, folder))
 
 
+@job
 def cdc_capture_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate capture-lag quantiles per collection."""
     return monitoring.capture_lag_quantiles(decoded_events(spark, folder))
 
 
+@job
 def cdc_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Messages more than an hour behind earlier messages of their partition."""
     return monitoring.late_events(read_change_log(spark, folder))
 
 
+@job
 def cdc_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Messages delivered more than once."""
     return monitoring.duplicate_deliveries(read_change_log(spark, folder))
 
 
+@job
 def cdc_offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Missing offset ranges per topic partition."""
     return monitoring.offset_gaps(read_change_log(spark, folder))
 
 
+@job
 def cdc_hot_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents with the most change events."""
     return monitoring.hot_documents(decoded_events(spark, folder))
 
 
+@job
 def cdc_log_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """The log as a key-compacted topic keeps it."""
     return monitoring.log_compaction(read_change_log(spark, folder))

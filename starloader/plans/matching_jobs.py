@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloader.operators import matching as M
 from starloader.sources.tables import read_table
+from starloader.session import job
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -14,27 +15,32 @@ def _inputs(spark: SparkSession, folder: str):
             read_table(spark, folder, "star_columns"))
 
 
+@job
 def catalog_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every column of every source catalog, repeats dropped."""
     return M.clean_columns(read_table(spark, folder, "catalog_columns")).select(
         "catalog", "table_name", "table_pos", "column_name", "ordinal", "data_type")
 
 
+@job
 def catalog_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Outgoing foreign keys of every table."""
     return M.foreign_keys(read_table(spark, folder, "catalog_fks"))
 
 
+@job
 def match_fk_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Undirected table adjacency per catalog."""
     return M.fk_graph(read_table(spark, folder, "catalog_fks"))
 
 
+@job
 def match_join_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Key column pairs between tables, both orientations."""
     return M.join_keys(read_table(spark, folder, "catalog_fks"))
 
 
+@job
 def match_fact_table(spark: SparkSession, folder: str) -> DataFrame:
     """The fact's source table per catalog and its shared columns."""
     columns, _, star = _inputs(spark, folder)
@@ -47,23 +53,27 @@ def _tree(spark, folder):
     return columns, fks, star, M.schema_tree(fks, facts.select("catalog", F.col("fact_source").alias("root")))
 
 
+@job
 def match_schema_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Tables reachable from the fact source as a shortest-path tree."""
     return _tree(spark, folder)[3]
 
 
+@job
 def match_overlap_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Shared column names of each dimension and each reachable table."""
     columns, fks, star, tree = _tree(spark, folder)
     return M.overlap_scores(columns, tree, star).where(F.col("score") > 0)
 
 
+@job
 def match_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     """Greedy main-table choice per dimension."""
     columns, fks, star, tree = _tree(spark, folder)
     return M.dimensions(M.overlap_scores(columns, tree, star), tree, star)
 
 
+@job
 def match_related_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Neighbours attached to each dimension's main table."""
     columns, fks, star, tree = _tree(spark, folder)
@@ -71,18 +81,21 @@ def match_related_tables(spark: SparkSession, folder: str) -> DataFrame:
     return M.related_tables(chosen, fks, star)
 
 
+@job
 def match_star_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """The whole schema match per catalog."""
     columns, fks, star = _inputs(spark, folder)
     return M.star_mapping(columns, fks, star)
 
 
+@job
 def match_fk_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of each catalog's key graph."""
     columns, fks, _ = _inputs(spark, folder)
     return M.fk_components(columns, fks)
 
 
+@job
 def match_column_similarity(spark: SparkSession, folder: str) -> DataFrame:
     """Closest source columns for target columns without an exact-name match."""
     columns, _, star = _inputs(spark, folder)

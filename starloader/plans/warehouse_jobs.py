@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloader.operators import matching as M
 from starloader.operators import warehouse as W
-from starloader.session import scratch_path
+from starloader.session import job, scratch_path
 from starloader.sources.tables import append_table, overwrite_table, read_lake, read_table
 
 LAKE_TABLES = ("offices", "employees", "clients", "products", "orders", "orderdetails", "payments")
@@ -107,11 +107,13 @@ class StarLoad:
 
 # --- queries -------------------------------------------------------------------------
 
+@job
 def jdbc_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The orders lakehouse table, read whole."""
     return read_table(spark, folder, "lake_orders")
 
 
+@job
 def table_append(spark: SparkSession, folder: str) -> DataFrame:
     """Create a payments copy by appending nothing, then the table, then the table again."""
     payments = read_table(spark, folder, "lake_payments")
@@ -122,6 +124,7 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+@job
 def dim_denormalize(spark: SparkSession, folder: str) -> DataFrame:
     """dim_client's wide rows: clients left-joined to payments and orders, distinct."""
     lake = read_lake(spark, folder, ("clients", "payments", "orders"))
@@ -129,17 +132,20 @@ def dim_denormalize(spark: SparkSession, folder: str) -> DataFrame:
                                            (lake["orders"], [("client_id", "client_id")])])
 
 
+@job
 def dim_conform(spark: SparkSession, folder: str) -> DataFrame:
     """dim_client rows projected onto the target columns and deduplicated."""
     load = StarLoad(spark, folder)
     return load.dimension_rows("dim_client")
 
 
+@job
 def dim_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """dim_client rows numbered 1..n in a fixed total order."""
     return StarLoad(spark, folder).dimension("dim_client")
 
 
+@job
 def dim_load(spark: SparkSession, folder: str) -> DataFrame:
     """All four mapped dimensions, written to the warehouse folder, as JSON rows."""
     load = StarLoad(spark, folder)
@@ -158,6 +164,7 @@ def dim_load(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+@job
 def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
     """The dim_time calendar over whole years of order dates."""
     load = StarLoad(spark, folder)
@@ -166,6 +173,7 @@ def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+@job
 def dim_incremental_load(spark: SparkSession, folder: str, cutoff: dt.datetime = INCREMENT_CUTOFF) -> DataFrame:
     """dim_client after a first load of older rows and a second load of all rows."""
     lake = read_lake(spark, folder, ("clients", "payments", "orders"))
@@ -183,22 +191,26 @@ def dim_incremental_load(spark: SparkSession, folder: str, cutoff: dt.datetime =
     return spark.read.parquet(out)
 
 
+@job
 def fact_extract(spark: SparkSession, folder: str) -> DataFrame:
     """One row per order line with client, sales rep, office, product and date."""
     return StarLoad(spark, folder).extract()
 
 
+@job
 def fact_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Extracted lines with their five surrogate keys."""
     return StarLoad(spark, folder).looked_up()
 
 
+@job
 def fact_validate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Lines rejected for a missing surrogate key, with the keys they miss."""
     _, rejected = W.validate_keys(StarLoad(spark, folder).looked_up())
     return rejected
 
 
+@job
 def fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table: valid lines, written by overwriting, rejects logged beside it."""
     out = scratch_path(spark, "fact")
@@ -208,6 +220,7 @@ def fact_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/fact_table")
 
 
+@job
 def fact_extract_mapped(spark: SparkSession, folder: str) -> DataFrame:
     """The fact extract assembled from the schema mapping instead of fixed joins."""
     from starloader.operators.mapped_extract import extract_from_mapping
@@ -279,11 +292,13 @@ class LoadedStar:
         return self.spark.read.parquet(self.paths[name])
 
 
+@job
 def star_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of a full star load."""
     return LoadedStar(spark, folder).table("fact_table")
 
 
+@job
 def star_check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Key, not-null and length violations of the loaded star."""
     return LoadedStar(spark, folder).table("constraint_report")
@@ -293,6 +308,7 @@ def _facts_with(star: LoadedStar) -> DataFrame:
     return star.table("fact_table")
 
 
+@job
 def star_revenue_by_month_line(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and lines per calendar month and product line."""
     star = LoadedStar(spark, folder)
@@ -303,6 +319,7 @@ def star_revenue_by_month_line(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.col("price_one") * F.col("quantity")).alias("revenue"), F.count("*").alias("n_lines"))
 
 
+@job
 def star_top_clients(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The ``n`` clients with the highest revenue."""
     star = LoadedStar(spark, folder)
@@ -318,6 +335,7 @@ def star_top_clients(spark: SparkSession, folder: str, n: int = 10) -> DataFrame
                       F.col("c.client_name").alias("client_name"), "revenue", "n_lines")
 
 
+@job
 def star_office_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue rolled up office → country → territory → total."""
     star = LoadedStar(spark, folder)
@@ -330,6 +348,7 @@ def star_office_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rolled.select(level.cast("int").alias("level"), "territory", "country", "office_id", "revenue", "n_lines")
 
 
+@job
 def star_distinct_clients_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct buying clients per calendar month."""
     star = LoadedStar(spark, folder)
@@ -356,6 +375,7 @@ REFERENCES = (
 )
 
 
+@job
 def lake_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Natural keys held by more than one row, with the number of distinct rows among them."""
     parts = []
@@ -374,6 +394,7 @@ def lake_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+@job
 def lake_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """References that point at no parent row, per reference."""
     parts = []

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC session clock (calendar days and wall-clock
 # timestamps are UTC), adaptive execution for skewed keys and partition sizing.
@@ -24,6 +26,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job(run: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of ``(spark, folder, ...)`` a job: its session gets the settings and the checkpoint folder first."""
+
+    @functools.wraps(run)
+    def prepared(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        configure(spark)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+        return run(spark, *args, **kwargs)
+
+    return prepared
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
