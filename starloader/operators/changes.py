@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloader.session import scratch_path
 from starloader.functions import json_values as J
 
 ENVELOPE = "struct<schema:string,payload:string>"
@@ -106,13 +107,15 @@ def reject_reason(parsed: DataFrame) -> Column:
 
 
 def _written(df: DataFrame) -> DataFrame:
-    """Write parsed columns once to the checkpoint folder and read them back.
+    """Write parsed columns once to the shared folder as Parquet and read them back.
 
     Filters on parse results would otherwise be pushed below the parse and
     evaluate the JSON expressions again per condition; the written table is
     also what the fold and the profiles read several times.
     """
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "parsed")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def dead_letter(raw: DataFrame, dedupe: bool = True) -> DataFrame:

@@ -37,7 +37,6 @@ from starloader.functions import json_values as J
 DOC_KEY = ["collection", "doc_id"]
 FIELD_KEY = ["collection", "doc_id", "field"]
 # Positions of removedFields entries come after the updatedFields of the same patch.
-REMOVED_POS_BASE = 1_000_000
 
 
 def _write_key(seq: str = "seq", part: str = "part", pos: str = "pos") -> Column:
@@ -68,8 +67,9 @@ def field_writes(events: DataFrame) -> DataFrame:
                 J.value_json(F.col("_v"), F.col("_raw")[F.col("_name")]).alias("value_json"))
     )
     removed = (
-        patch_events.select(*keep, F.posexplode("removed").alias("pos", "_name"))
-        .select(*keep, (F.col("pos") + REMOVED_POS_BASE).alias("pos"), "_name",
+        patch_events.select(*keep, F.coalesce(F.size(J.text_fields(F.col("patch"))), F.lit(0)).alias("_set"),
+                            F.posexplode("removed").alias("pos", "_name"))
+        .select(*keep, (F.col("pos") + F.greatest("_set", F.lit(0))).alias("pos"), "_name",
                 F.lit("null").alias("value_json"))
     )
     patches = updated.unionByName(removed).select(
@@ -192,13 +192,12 @@ def fold_fields(events: DataFrame, alive: DataFrame | None = None) -> DataFrame:
         F.transform("by_last", lambda x: x["v"]),
         first_level,
     )
-    return (
-        current.drop("base_seq", "base_part")
-        .join(nested, FIELD_KEY, "full")
-        .select(*FIELD_KEY,
-                F.when(F.col("by_last").isNull(), F.col("value_json")).otherwise(merged).alias("value_json"),
-                "w_seq", "w_part", "w_pos")
-    )
+    # Only fields with nested writes go through Python; all others pass by it.
+    current = current.drop("base_seq", "base_part")
+    plain = current.join(nested.select(*FIELD_KEY), FIELD_KEY, "left_anti")
+    rewritten = nested.join(current, FIELD_KEY, "left").withColumn("value_json", merged)
+    columns = [*FIELD_KEY, "value_json", "w_seq", "w_part", "w_pos"]
+    return plain.select(*columns).unionByName(rewritten.select(*columns))
 
 
 def current_state(events: DataFrame) -> DataFrame:

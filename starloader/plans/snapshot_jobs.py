@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starloader.functions import json_values as J
 from starloader.operators import snapshots as S
 from starloader.plans.change_jobs import decoded_events
-from starloader.sources.tables import read_table
-from starloader.session import job
+from starloader.sources.tables import overwrite_table, read_table
+from starloader.session import job, scratch_path
 
 
 def dump_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -18,9 +18,11 @@ def dump_files(spark: SparkSession, folder: str) -> DataFrame:
 
 @job
 def json_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per dumped document, without its old ``_id``."""
+    """One row per dumped document, without its old ``_id``; each collection is written as a table of its own."""
     docs, _ = S.snapshot_documents(dump_files(spark, folder))
-    return docs
+    out = scratch_path(spark, "snapshot_tables")
+    overwrite_table(docs, out, partition_by=["collection"])
+    return spark.read.schema(docs.schema).parquet(out).select(*docs.columns)
 
 
 @job

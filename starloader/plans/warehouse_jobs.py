@@ -180,8 +180,9 @@ def dim_incremental_load(spark: SparkSession, folder: str, cutoff: dt.datetime =
     load = StarLoad(spark, folder, read_lake(spark, folder, LAKE_TABLES))
     spec = W.target_spec(load.star, "dim_client")
     early = dict(load.lake)
-    early["payments"] = lake["payments"].where(F.col("payment_date") < F.lit(cutoff))
-    early["orders"] = lake["orders"].where(F.col("order_date") < F.lit(cutoff))
+    limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")  # wall-clock time, whatever zone the driver is in
+    early["payments"] = lake["payments"].where(F.col("payment_date") < limit)
+    early["orders"] = lake["orders"].where(F.col("order_date") < limit)
     out = scratch_path(spark, "dim_client")
     first = W.load_dimension(spec, load.dimension_rows("dim_client", early))
     overwrite_table(first, out)
@@ -381,11 +382,10 @@ def lake_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for table, key in NATURAL_KEYS:
         df = read_table(spark, folder, table)
-        row = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
         parts.append(
             df.where(F.col(key).isNotNull())
             .groupBy(F.col(key).cast("string").alias("key_value"))
-            .agg(F.count("*").alias("n_rows"), F.count_distinct(F.xxhash64(row), row).alias("n_distinct_rows"))
+            .agg(F.count("*").alias("n_rows"), F.count_distinct(F.struct(*df.columns)).alias("n_distinct_rows"))
             .where("n_rows > 1")
             .select(F.lit(table).alias("table_name"), "key_value", "n_rows", "n_distinct_rows"))
     out = parts[0]
@@ -400,12 +400,13 @@ def lake_orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     parts = []
     for child, ccol, parent, pcol in REFERENCES:
         c = read_table(spark, folder, child).select(F.col(ccol).alias("v")).where(F.col("v").isNotNull())
+        c = c.groupBy("v").agg(F.count("*").alias("n"))  # one row for each key, however often it occurs
         p = read_table(spark, folder, parent).select(F.col(pcol).alias("v")).where(F.col("v").isNotNull()).distinct()
         flagged = c.join(p.withColumn("found", F.lit(True)), "v", "left")
         parts.append(flagged.agg(
-            F.count("*").alias("n_child_rows"),
-            F.count_if(F.col("found").isNull()).alias("n_orphan_rows"),
-            F.count_distinct(F.when(F.col("found").isNull(), F.col("v"))).alias("n_orphan_keys"))
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n_child_rows"),
+            F.coalesce(F.sum(F.when(F.col("found").isNull(), F.col("n"))), F.lit(0)).alias("n_orphan_rows"),
+            F.count_if(F.col("found").isNull()).alias("n_orphan_keys"))
             .select(F.lit(child).alias("child_table"), F.lit(ccol).alias("child_column"),
                     F.lit(parent).alias("parent_table"), "n_child_rows", "n_orphan_rows", "n_orphan_keys"))
     out = parts[0]

@@ -25,22 +25,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are cores.
+def read_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The change messages of ``<folder>/change_log.parquet``, with their fixed schema.
 
-    JSON parsing is the costly part of reading change messages. A large log
-    is split into many scan partitions already and is left as it is; a small
-    one (a single file or row group) would otherwise be parsed by one task.
+    They are dealt out by message id: parsing the JSON costs most and spreads over
+    all tasks, and copies of a message meet without another shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_change_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The change messages of ``<folder>/change_log.parquet``, with their fixed schema."""
-    return spread(spark.read.schema(CHANGE_LOG_SCHEMA).parquet(table_path(folder, "change_log")))
+    log = spark.read.schema(CHANGE_LOG_SCHEMA).parquet(table_path(folder, "change_log"))
+    return log.repartition("topic", "partition", "offset")
 
 
 def read_lake(spark: SparkSession, folder: str, names=None) -> dict[str, DataFrame]:
