@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Regex, pre_tokenizers
 
 LETTER, NUMBER, SPACE = 1, 2, 3
-SLICE_CHARS = 1 << 19
+SLICE_CHARS = 1 << 18
 _SUFFIXES = (("s",), ("t",), ("m",), ("d",), ("r", "e"), ("v", "e"), ("l", "l"))
 
 
@@ -173,13 +173,13 @@ class PieceCache:
     which bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 2_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = 1_000_000):
         self.encode, self.most = encode, most
         self.clear()
 
     def clear(self) -> None:
-        self.keys, self.rows = np.empty(0, np.uint64), np.empty(0, np.int64)
-        self.begins, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), [np.empty(0, np.int32)]
+        self.keys, self.rows = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.begins, self.lengths, self.ids = np.empty(0, np.int64), np.empty(0, np.int32), [np.empty(0, np.int32)]
         self.size = 0
 
     def find(self, text: str, points: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -195,9 +195,9 @@ class PieceCache:
             new = np.flatnonzero(~known)
             pieces = [text[a:b] for a, b in zip(begins[first[new]].tolist(), ends[first[new]].tolist())]
             ids, lengths = self.encode(pieces)
-            rows = np.arange(len(new)) + len(self.lengths)
+            rows = np.arange(len(new), dtype=np.int32) + len(self.lengths)
             self.begins = np.concatenate((self.begins, self.size + np.cumsum(lengths) - lengths))
-            self.lengths = np.concatenate((self.lengths, lengths))
+            self.lengths = np.concatenate((self.lengths, lengths.astype(np.int32)))
             self.ids.append(ids)
             self.size += len(ids)
             self.keys = np.insert(self.keys, at[new], keys[new])

@@ -17,7 +17,7 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of the folder, in a session set up for the operators."""
     configure(spark)
     # Texts can be long: bound a batch for Python by rows that fit in memory.
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "256")
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

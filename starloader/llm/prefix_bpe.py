@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starloader.llm import arrays
 
 NEVER = 1 << 40
+REMEMBERED_PAIRS = 1 << 18
 
 
 class PrefixEncoder:
@@ -83,6 +84,8 @@ class PrefixEncoder:
                     rank = get(a + b, NEVER)
                     if rank < until_a and rank <= until_b and rank < NEVER:
                         known = False
+            if len(self._apart) >= REMEMBERED_PAIRS:
+                self._apart.clear()
             self._apart[key] = known
         return known
 
