@@ -17,6 +17,7 @@ collected to the driver. Row data stays distributed:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -250,40 +251,37 @@ def check_constraints(star: DataFrame, tables: dict[str, DataFrame]) -> DataFram
     """Primary-key, not-null, foreign-key and length violations of a loaded star.
 
     ``target, column_name, rule, n_violations`` for every rule with at least
-    one violation. Each rule is one aggregation over its table.
+    one violation. One aggregation over each table covers its not-null and length
+    rules; every key rule is one of its own.
     """
-    meta = star.collect()
-    parts = []
+    meta = [r for r in star.collect() if r.target in tables]
     surrogate = {r.target: r.column_name for r in meta if r.role == "surrogate_key"}
-    by_key = {v: k for k, v in surrogate.items()}
-    for r in meta:
-        df = tables.get(r.target)
-        if df is None:
-            continue
-        c = r.column_name
-        if r.role == "surrogate_key":
-            dup = (df.where(F.col(c).isNotNull()).groupBy(c).count().where("count > 1")
-                   .agg(F.count("*").alias("n")))
-            parts.append(dup.select(F.lit(r.target).alias("target"), F.lit(c).alias("column_name"),
-                                    F.lit("primary_key").alias("rule"), F.col("n").alias("n_violations")))
-        if r.role in ("surrogate_key", "dimension_key"):
-            parts.append(df.agg(F.count_if(F.col(c).isNull()).alias("n")).select(
-                F.lit(r.target).alias("target"), F.lit(c).alias("column_name"),
-                F.lit("not_null").alias("rule"), F.col("n").alias("n_violations")))
-        if r.role == "dimension_key":
-            dim_target = by_key.get(c) or (by_key.get("sk_time") if c == "sk_order_time" else None)
-            if dim_target is not None and dim_target in tables:
-                dim_sk = surrogate[dim_target]
-                dkeys = tables[dim_target].select(F.col(dim_sk).alias("_k")).distinct()
-                orphans = df.where(F.col(c).isNotNull()).join(dkeys, F.col(c) == F.col("_k"), "left_anti")
-                parts.append(orphans.agg(F.count("*").alias("n")).select(
-                    F.lit(r.target).alias("target"), F.lit(c).alias("column_name"),
-                    F.lit("foreign_key").alias("rule"), F.col("n").alias("n_violations")))
-        if r.max_length is not None and c in df.columns:
-            parts.append(df.agg(F.count_if(F.char_length(F.col(c).cast("string")) > r.max_length).alias("n")).select(
-                F.lit(r.target).alias("target"), F.lit(c).alias("column_name"),
-                F.lit("length").alias("rule"), F.col("n").alias("n_violations")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("n_violations") > 0)
+    by_key = {v: k for k, v in surrogate.items()} | {"sk_order_time": by for by, sk in surrogate.items() if sk == "sk_time"}
+
+    def found(target: str, column: str, rule: str, n: Column) -> Column:
+        return F.struct(F.lit(target).alias("target"), F.lit(column).alias("column_name"),
+                        F.lit(rule).alias("rule"), n.alias("n_violations"))
+
+    parts = []
+    for target, df in tables.items():
+        counts = []
+        for r in (r for r in meta if r.target == target):
+            c = r.column_name
+            if r.role in ("surrogate_key", "dimension_key"):
+                counts.append(found(target, c, "not_null", F.count_if(F.col(c).isNull())))
+            if r.max_length is not None and c in df.columns:
+                too_long = F.char_length(F.col(c).cast("string")) > r.max_length
+                counts.append(found(target, c, "length", F.count_if(too_long)))
+            per_key = df.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("_k")).count() if c in df.columns else None
+            if r.role == "surrogate_key":
+                repeated = per_key.where("count > 1").agg(found(target, c, "primary_key", F.count("*")).alias("x"))
+                parts.append(repeated.select("x.*"))
+            if r.role == "dimension_key" and c in by_key:
+                # One row for each key before the join, however often the fact table has it.
+                known = tables[by_key[c]].select(F.col(surrogate[by_key[c]]).alias("_k"))
+                lost = F.coalesce(F.sum("count"), F.lit(0))
+                orphans = per_key.join(known, "_k", "left_anti").agg(found(target, c, "foreign_key", lost).alias("x"))
+                parts.append(orphans.select("x.*"))
+        if counts:
+            parts.append(df.agg(F.array(*counts).alias("x")).select(F.inline("x")))
+    return reduce(DataFrame.unionByName, parts).where(F.col("n_violations") > 0)

@@ -105,6 +105,12 @@ class StarLoad:
         return W.lookup_keys(self.extract(), dims, cal if cal is not None else self.calendar())
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows that are read several times, so that their joins run once."""
+    overwrite_table(rows, path)
+    return rows.sparkSession.read.parquet(path)
+
+
 # --- queries -------------------------------------------------------------------------
 
 @job
@@ -215,7 +221,7 @@ def fact_validate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def fact_load(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table: valid lines, written by overwriting, rejects logged beside it."""
     out = scratch_path(spark, "fact")
-    accepted, rejected = W.validate_keys(StarLoad(spark, folder).looked_up())
+    accepted, rejected = W.validate_keys(_written(StarLoad(spark, folder).looked_up(), f"{out}/fact_keys"))
     overwrite_table(rejected, f"{out}/fact_rejects")
     overwrite_table(accepted, f"{out}/fact_table")
     return spark.read.parquet(f"{out}/fact_table")
@@ -256,8 +262,9 @@ def build_star(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     paths = {}
     mapping = M.star_mapping(load.columns, load.fks, load.star)
     paths["mapping"] = f"{out}/mapping"
-    M.mapping_documents(mapping).write.mode("overwrite").json(paths["mapping"])
     load._mapping = mapping.collect()
+    # One row for each table of the mapping: the match need not run again to export it.
+    M.mapping_documents(spark.createDataFrame(load._mapping, mapping.schema)).write.mode("overwrite").json(paths["mapping"])
     stored = {}
     for key, target in DIM_TARGETS.items():
         dim = load.dimension(target)
@@ -269,7 +276,7 @@ def build_star(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
     paths["dim_time"] = f"{out}/dim_time"
     overwrite_table(load.calendar(), paths["dim_time"])
     cal = spark.read.parquet(paths["dim_time"])
-    accepted, rejected = W.validate_keys(load.looked_up(stored, cal))
+    accepted, rejected = W.validate_keys(_written(load.looked_up(stored, cal), f"{out}/fact_keys"))
     paths["fact_rejects"] = f"{out}/fact_rejects"
     overwrite_table(rejected, paths["fact_rejects"])
     paths["fact_table"] = f"{out}/fact_table"
@@ -299,6 +306,12 @@ def star_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return LoadedStar(spark, folder).table("fact_table")
 
 
+@job
+def star_fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that a full star load rejected, with the surrogate keys they lack."""
+    return LoadedStar(spark, folder).table("fact_rejects")
+
+
 @job
 def star_check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Key, not-null and length violations of the loaded star."""
