@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloader.llm import decontamination, jobs, language_id, paragraph_dedup, prefix_bpe, simhash
+from starloader.llm import decontamination, jobs, language_id, paragraph_dedup, passages, prefix_bpe, simhash
 from starloader.llm.storage import stored
 
 
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_paragraphs(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has already."""
-    kept = paragraph_dedup.without_repeats(docs, paragraph_dedup.repeated_paragraphs(docs))
+    kept = paragraph_dedup.without_repeats(docs, passages.repeated_passages(docs))
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.llm import (
-    decontamination, hamming_search, html_text, kneser_ney, language_id, paragraph_dedup, prefix_bpe, simhash, token_counts, token_files,
+    decontamination, hamming_search, html_text, kneser_ney, language_id, passages, prefix_bpe, simhash, token_counts, token_files,
 )
 from starloader.session import configure
 
@@ -55,8 +55,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
-    """Every paragraph that occurs again in the documents, itself or nearly so, with its class."""
-    return paragraph_dedup.repeated_paragraphs(table(spark, folder, "documents"))
+    """Every paragraph or passage that occurs again in the documents, itself or nearly so, with its class."""
+    return passages.repeated_passages(table(spark, folder, "documents"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
