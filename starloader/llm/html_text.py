@@ -147,7 +147,8 @@ def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.2, id_
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every page.
 
     A subtree is part of the template of a host if it occurs on ``min_pages`` of its pages
-    and on a share of ``min_share`` of them. Blocks are joined by an empty line. A null
+    and on a share of ``min_share`` of them. Pages with the same text count as one here, so
+    that copies of a page do not make its own text a template. Blocks are joined by an empty line. A null
     page gives an empty text; pages with a null or odd address share the empty host.
     """
 
@@ -158,8 +159,10 @@ def main_texts(pages: DataFrame, min_pages: int = 5, min_share: float = 0.2, id_
 
     host = host_of(F.col(url_col)).alias("host")
     parsed = stored(pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), host, parse(F.col(html_col)).alias("page")).select("page_id", "url", "host", "page.*"), "parsed-pages")
-    totals = parsed.groupBy("host").agg(F.count("*").alias("pages"))
-    counts = parsed.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
+    different = parsed.groupBy("host", F.xxhash64("blocks.text").alias("content")).agg(F.min("subtrees").alias("subtrees"))
+    different = stored(different.select("host", "subtrees"), "different-pages")
+    totals = different.groupBy("host").agg(F.count("*").alias("pages"))
+    counts = different.select("host", F.explode("subtrees").alias("subtree")).groupBy("host", "subtree").count().where(F.col("count") >= min_pages)
     # At most (subtrees of a page) / min_share subtrees of a host pass, however many pages it has.
     template = counts.join(totals, "host").where(F.col("count") >= min_share * F.col("pages"))
     template = stored(template.groupBy("host").agg(F.collect_set("subtree").alias("template")), "templates")
