@@ -40,7 +40,7 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str] | list[bytes], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Ranges of texts with about ``limit`` characters together; a longer text stands alone."""
     begin = size = 0
     for i, text in enumerate(texts):
@@ -158,6 +158,15 @@ def piece_keys(values: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
     return np.add.reduceat(mixed, at)
 
 
+def word_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the words of all texts, cut at ASCII blanks, and where each text begins among them; the number of words comes last."""
+    joined = np.frombuffer(b" ".join(texts), np.uint8)
+    blank = np.concatenate(([True], (joined == 32) | ((joined >= 9) & (joined <= 13)), [True]))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    return piece_keys(joined, edges[::2], edges[1::2]), np.searchsorted(edges[::2], starts)
+
+
 def ragged_take(values: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate ``values[begin : begin + length]`` for every pair."""
     ends = np.cumsum(lengths)

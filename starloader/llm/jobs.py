@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloader.llm import (
     decontamination, hamming_search, html_text, kneser_ney, language_id, passages, prefix_bpe, simhash, token_counts, token_files,
+    whitening,
 )
 from starloader.session import configure
 
@@ -90,3 +91,9 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = kneser_ney.train(docs.where(~held_out))
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return kneser_ney.scores(docs, model).select("doc_id", held_out.alias("held_out"), *columns)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four leading components of them all, with variance one."""
+    found = whitening.whiten(table(spark, folder, "embeddings"), k=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -43,12 +43,7 @@ def unmixed(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the words of all texts, A-Z lower-cased, and where each text begins among them; the number of words comes last."""
-    data = [t.encode().lower() for t in texts]
-    joined = np.frombuffer(b" ".join(data), np.uint8)
-    blank = np.concatenate(([True], (joined == 32) | ((joined >= 9) & (joined <= 13)), [True]))
-    edges = np.flatnonzero(blank[1:] != blank[:-1])
-    starts = np.cumsum([0, *(len(d) + 1 for d in data)])
-    return arrays.piece_keys(joined, edges[::2], edges[1::2]), np.searchsorted(edges[::2], starts)
+    return arrays.word_keys([t.encode().lower() for t in texts])
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
