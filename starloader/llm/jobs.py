@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.llm import (
-    decontamination, hamming_search, html_text, kneser_ney, language_id, passages, prefix_bpe, simhash, token_counts, token_files,
-    whitening,
+    decontamination, hamming_search, html_text, kneser_ney, language_id, passages, prefix_bpe, shingle_join, simhash, token_counts,
+    token_files, whitening,
 )
 from starloader.session import configure
 
@@ -65,6 +65,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, folder, "documents"), words=3, bits=3)
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The number of five-word shingles of every document, and the component of those that share 80 % of them."""
+    return shingle_join.similar_documents(table(spark, folder, "documents"), percent=80, words=5)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labels of four fifths of them."""
     docs = table(spark, folder, "documents").withColumn("held_out", _bucket("doc_id", 5) == 0)
