@@ -34,8 +34,10 @@ ROUNDS = 2
 COUNTED = HELD = 1 << 21
 #: A shingle in so many of ``CHUNK`` documents in a row is looked at for being common everywhere.
 COMMON, CHUNK = 8, 4096
-#: Sets from two groups of about this size are compared in one task.
+#: Pairs of sets are compared in tasks that hold two groups of about this many sets.
 CELL = 512
+#: Shingles in a block of sets that are compared with each other; a set counts as ``CELL`` at least.
+BLOCK = 1 << 20
 
 
 class ShingleSets:
@@ -127,9 +129,14 @@ def _shared_shingles(texts: DataFrame, total: int, common: pd.DataFrame, words:
         def flush() -> Iterator[pd.DataFrame]:
             node, shingle = (np.concatenate(x) for x in zip(*held))
             held.clear()
+            # Copies of a text within the batch go once.
+            begins = _runs(node)
+            _, first = np.unique(node[begins[:-1]], return_index=True)
+            own = arrays.ragged_take(np.arange(len(node)), begins[first], np.diff(begins)[first])
+            node, shingle = node[own], shingle[own]
             at = np.minimum(np.searchsorted(keys, shingle), max(len(keys) - 1, 0))
             often = keys[at] == shingle if len(keys) else np.zeros(len(shingle), bool)
-            yield from packed(-1 - np.abs(node[often] % (1 << bits)), node[often], shingle[often], counts[at[often]])
+            yield from packed(-1 - (node[often] & ((1 << bits) - 1)), node[often], shingle[often], counts[at[often]])
             yield from packed((shingle[~often] >> np.uint64(32)).astype(np.int64), node[~often], shingle[~often].astype("<u4"))
 
         for frame in frames:
@@ -148,11 +155,13 @@ def _shared_shingles(texts: DataFrame, total: int, common: pd.DataFrame, words:
         if part < 0:
             return pd.DataFrame({"node": node, "shingle": np.frombuffer(columns[2], np.int64), "df": np.frombuffer(columns[3], np.int64)})
         shingle = np.frombuffer(columns[2], "<u4")
-        order = np.argsort(shingle, kind="stable")
-        edges = _runs(shingle[order])
+        order = np.lexsort((node, shingle))
+        node, shingle = node[order], shingle[order]
+        first = _runs(shingle, node)[:-1]  # copies from several batches
+        node, shingle = node[first], shingle[first]
+        edges = _runs(shingle)
         df = np.repeat(np.diff(edges), np.diff(edges))
-        order = order[df > 1]
-        return pd.DataFrame({"node": node[order], "shingle": shingle[order].astype(np.int64) + (part << 32), "df": df[df > 1]})
+        return pd.DataFrame({"node": node, "shingle": shingle.astype(np.int64) + (part << 32), "df": df})[df > 1]
 
     return texts.mapInPandas(deal, "part long, data array<binary>").groupBy("part").applyInPandas(count, "node long, shingle long, df long")
 
@@ -174,9 +183,10 @@ def _prefixes(shared: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """
     n = F.col("n_shingles")
     # Of a similar set that is not larger, and of one that is not smaller, so many shingles must be found in this one.
-    length = {"meets": n - F.expr(f"({percent} * n_shingles + 99) div 100") + 1,
-              "waits": n - F.expr(f"({2 * percent} * n_shingles + {99 + percent}) div {100 + percent}") + 1}
-    rows = shared.groupBy("node").agg(F.collect_list(F.struct("shingle", "df")).alias("shared")).join(sizes, "node")
+    # One more is taken because two shingles of a text may have the same number.
+    length = {"meets": n - F.expr(f"({percent} * n_shingles + 99) div 100") + 2,
+              "waits": n - F.expr(f"({2 * percent} * n_shingles + {99 + percent}) div {100 + percent}") + 2}
+    rows = shared.groupBy("node").agg(F.collect_set(F.struct("shingle", "df")).alias("shared")).join(sizes, "node")
     rows = rows.withColumn("own", n - F.size("shared")).where(F.col("own") < length["meets"])
     for k, step in enumerate(ORDERS):
         ordered = F.transform(F.array_sort(F.transform("shared", _placed(k, step))), lambda x: x["shingle"])
@@ -203,37 +213,89 @@ def _similar(pairs: DataFrame, sets: DataFrame, cells: int, percent: int) -> Dat
     return stored(pairs.groupBy("a_cell", "b_cell").cogroup(wanted.groupBy("row", "column")).applyInPandas(compare, "a long, b long"), "similar-sets")
 
 
+def links_within(sets: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
+    """Links between sets with different ``root`` and, in a cell of two blocks, different ``block`` that connect all similar ones.
+
+    Only sets that meet in the prefixes of all orders are compared, and none that are connected already.
+    """
+    n, block = sets["n_shingles"].to_numpy(), sets["block"].to_numpy()
+    near = (n[:, None] <= n) & (100 * n[:, None] >= percent * n)
+    if (block != block[0]).any():
+        near &= block[:, None] != block
+    for k in range(len(ORDERS)):
+        (waiting, low), (meeting, high) = ((np.concatenate(sets[f"{name}{k}"].tolist()), np.repeat(np.arange(len(sets)), sets[f"{name}{k}"].map(len))) for name in ("waits", "meets"))
+        low, high = low[np.argsort(waiting, kind="stable")], high[np.argsort(meeting, kind="stable")]
+        waiting, meeting = np.sort(waiting), np.sort(meeting)
+        edges, met = _runs(waiting), np.zeros_like(near)
+        first, last = (np.searchsorted(meeting, waiting[edges[:-1]], side=side) for side in ("left", "right"))
+        for a, b, c, d in zip(edges[:-1], edges[1:], first, last):
+            met[low[a:b, None], high[c:d]] = True
+        near &= met
+    label = np.unique(sets["root"], return_inverse=True)[1]
+    sizes = sets["shingles"].map(len).to_numpy()
+    number = np.unique(np.concatenate(sets["shingles"].tolist()), return_inverse=True)[1]
+    starts, nodes, links = np.cumsum(sizes) - sizes, sets["node"].tolist(), []
+    own = np.zeros(number.max(initial=0) + 1, bool)
+    for a in np.flatnonzero(near.any(1)).tolist():
+        others = np.flatnonzero(near[a] & (label != label[a]))
+        if not len(others):
+            continue
+        mine = number[starts[a] : starts[a] + sizes[a]]
+        own[mine] = True
+        found = own[arrays.ragged_take(number, starts[others], sizes[others])].astype(np.int64)
+        shared = np.add.reduceat(found, np.cumsum(sizes[others]) - sizes[others])
+        own[mine] = False
+        for b in others[100 * shared >= percent * (sizes[a] + sizes[others] - shared)].tolist():
+            if label[a] != label[b]:
+                links.append((nodes[a], nodes[b]))
+                label[label == label[b]] = label[a]
+    return links
+
+
+def _links_apart(left: DataFrame, prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The links between components. ``left`` has the sets of every prefix shingle whose sets are not all in one.
+
+    Sets that are joined by such shingles, be it over others, form a cluster. Small clusters
+    are compared several in a task; large ones are cut into blocks, and every two blocks meet.
+    """
+    clusters = connected_components(left.select(F.col("node").alias("a"), F.col("one.node").alias("b"))).withColumnRenamed("root", "cluster")
+    members = stored(left.select("node", "root", "n_shingles").distinct().join(clusters, "node"), "clustered-sets")
+    weight = F.sum(F.greatest("n_shingles", F.lit(CELL)))
+    parts = stored(members.groupBy("cluster").agg(F.ceil(weight / BLOCK).cast("int").alias("blocks")), "clusters")
+    tasks = -(-(members.agg(weight).first()[0] or 1) // BLOCK)
+    block, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    rows = members.join(parts, "cluster").withColumn("block", block).withColumn("other", other)
+    alone = F.struct(F.pmod(F.xxhash64("cluster"), F.lit(tasks)).alias("cluster"), F.lit(-1).alias("low"), F.lit(-1).alias("high"))
+    cell = F.when(F.col("blocks") == 1, alone).otherwise(F.struct(F.col("cluster"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    rows = stored(rows.select("node", "root", "block", cell.alias("cell")), "cells").join(prefixes, "node").join(sets, "node")
+
+    def compare(own: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(links_within(own, percent), columns=["a", "b"], dtype="int64")
+
+    return stored(rows.groupBy("cell").applyInPandas(compare, "a long, b long"), "similar-sets")
+
+
 def _links(prefixes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``root``: the components of similar sets, for all sets that have a similar one."""
     cells = max(1, prefixes.count() // CELL)
-    waits = F.array_contains("waits0", F.col("shingle")).alias("waits")
-    met = stored(prefixes.select("node", "n_shingles", "waits0", F.explode("meets0").alias("shingle")).select("shingle", "node", "n_shingles", waits), "prefix-shingles")
+    met = stored(prefixes.select("node", "n_shingles", F.explode("meets0").alias("shingle")), "prefix-shingles")
     links, roots = None, None
 
-    def apart() -> DataFrame:
-        """The sets of each shingle whose sets are not all in one component."""
+    def apart(seed: int) -> DataFrame:
+        """The sets of each shingle whose sets are not all in one component, and ``one`` of them."""
         rooted = met.withColumn("root", F.col("node")) if roots is None else met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         rooted = stored(rooted, "rooted-shingles")
-        ends = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min_by(F.struct("node", "n_shingles", "root"), F.xxhash64("node", F.lit(seed))).alias("one"))
-        return rooted.join(stored(ends.where("low < high").select("shingle", "one"), "mixed-shingles"), "shingle")
-
-    for seed in range(ROUNDS + 1):
-        left = apart()
-        if seed < ROUNDS:
-            pairs = left.where("root <> one.root").select(F.col("node").alias("a"), F.col("one.node").alias("b"), F.col("n_shingles").alias("n_a"), F.col("one.n_shingles").alias("n_b"))
-        else:
-            small, large = (stored(rows.select("shingle", F.col("node").alias(c), F.col("root").alias(f"root_{c}"), F.col("n_shingles").alias(f"n_{c}")), "apart") for c, rows in (("a", left.where("waits")), ("b", left)))
-            pairs = small.join(large, "shingle").where("root_a <> root_b and n_a <= n_b")
-        near = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        small_first = F.when(F.col("n_a") <= F.col("n_b"), F.struct("a", "b")).otherwise(F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-        near = stored(near.select(small_first.alias("pair")).distinct().select("pair.*"), "prefix-pairs")
-        every = range(len(ORDERS))
-        near = near.join(prefixes.select(F.col("node").alias("a"), *[f"waits{k}" for k in every]), "a").join(prefixes.select(F.col("node").alias("b"), *[f"meets{k}" for k in every]), "b")
-        near = near.where(reduce(Column.__and__, [F.arrays_overlap(f"waits{k}", f"meets{k}") for k in every]))
-        found = _similar(near, sets, cells, percent)
+        one = F.min_by(F.struct("node", "n_shingles", "root"), F.xxhash64("node", F.lit(seed))).alias("one")
+        mixed = rooted.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), one).where("low < high")
+        return rooted.join(stored(mixed.select("shingle", "one"), "mixed-shingles"), "shingle")
+
+    for seed in range(ROUNDS):
+        close = 100 * F.least("n_shingles", "one.n_shingles") >= percent * F.greatest("n_shingles", "one.n_shingles")
+        pairs = apart(seed).where((F.col("root") != F.col("one.root")) & close)
+        found = _similar(pairs.select(F.least("node", "one.node").alias("a"), F.greatest("node", "one.node").alias("b")).distinct(), sets, cells, percent)
         links = found if links is None else links.unionByName(found)
         roots = stored(connected_components(links), "similar-components")
-    return roots
+    return connected_components(links.unionByName(_links_apart(apart(ROUNDS), prefixes, sets, percent)))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -261,7 +323,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5, id_col
         same = rows["doc_id"].eqNullSafe(wanted["doc_id"]) & (rows["text_key"] == wanted["text_key"])
         return rows.join(wanted, same, "left_semi").select("text")
 
-    prefixes = _prefixes(_shared_shingles(texts_of(nodes), total, common, words), nodes.select("node", "n_shingles"), percent)
+    prefixes = _prefixes(_shared_shingles(rows.select("text"), total, common, words), nodes.select("node", "n_shingles"), percent)
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

@@ -35,6 +35,7 @@ def test_components_equal_all_pairs(spark, monkeypatch, counted, common):
     monkeypatch.setattr(shingle_join, "HELD", 16 * counted)
     monkeypatch.setattr(shingle_join, "COMMON", common)
     monkeypatch.setattr(shingle_join, "CELL", 40)
+    monkeypatch.setattr(shingle_join, "BLOCK", 8 * counted)
     texts = made_texts()
     sets = [plain_set(t) for t in texts]
     near = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) > 0]
