@@ -125,8 +125,17 @@ def dead_letter(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     src = distinct_messages(raw) if dedupe else raw
     parsed = parse_messages(src)
-    flagged = _written(parsed.select(*MESSAGE_ID, reject_reason(parsed).alias("reason"), "key", "value"))
-    return flagged.where(F.col("reason").isNotNull())
+    flagged = parsed.select(*MESSAGE_ID, reject_reason(parsed).alias("reason"), "key", "value")
+    return _rejected(_written(_without_good_messages(flagged)))
+
+
+def _without_good_messages(flagged: DataFrame) -> DataFrame:
+    """``key`` and ``value`` only where there is a reason to keep them."""
+    return flagged.withColumns({c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("key", "value")})
+
+
+def _rejected(flagged: DataFrame) -> DataFrame:
+    return flagged.where(F.col("reason").isNotNull()).select(*MESSAGE_ID, "reason", "key", "value")
 
 
 def action_of(op: Column, after: Column) -> Column:
@@ -140,7 +149,23 @@ def action_of(op: Column, after: Column) -> Column:
     )
 
 
-def decode(raw: DataFrame, dedupe: bool = True) -> DataFrame:
+def _decoded(parsed: DataFrame) -> list[Column]:
+    return [
+        F.col("topic"), F.col("collection"), F.col("doc_id"), F.col("offset").alias("seq"), F.col("partition").alias("part"),
+        F.col("op"), F.col("before"), F.col("after"), F.col("patch"), F.col("removed"), F.col("timestamp").alias("ts"), F.col("src_ts"),
+        action_of(F.col("op"), F.col("after")).alias("action"), reject_reason(parsed).alias("reason"),
+    ]
+
+
+def split_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The results of ``decode`` and ``dead_letter`` for the same messages, which are parsed once."""
+    parsed = parse_messages(distinct_messages(raw))
+    flagged = _written(_without_good_messages(parsed.select(*_decoded(parsed), "key", "value", "partition", "offset")))
+    events = flagged.where(F.col("reason").isNull()).drop("reason", "key", "value", "partition", "offset")
+    return events, _rejected(flagged)
+
+
+def decode(raw: DataFrame, dedupe: bool = True, columns: list[str] | None = None) -> DataFrame:
     """Usable change events: one row per message that ``dead_letter`` does not reject.
 
     Columns: ``topic, collection, doc_id, seq, part, op, before, after, patch,
@@ -149,19 +174,14 @@ def decode(raw: DataFrame, dedupe: bool = True) -> DataFrame:
 
     ``dedupe=False`` skips the removal of redelivered copies; the fold and the
     other idempotent aggregations give the same answer either way and save a
-    shuffle of the whole log.
+    shuffle of the whole log. ``columns`` names the columns that are needed, if not all.
     """
     src = distinct_messages(raw) if dedupe else raw
     parsed = parse_messages(src)
-    flagged = _written(parsed.select(
-        "topic", "collection", "doc_id",
-        F.col("offset").alias("seq"), F.col("partition").alias("part"),
-        "op", "before", "after", "patch", "removed",
-        F.col("timestamp").alias("ts"), "src_ts",
-        action_of(F.col("op"), F.col("after")).alias("action"),
-        reject_reason(parsed).alias("reason"),
-    ))
-    return flagged.where(F.col("reason").isNull()).drop("reason")
+    flagged = parsed.select(*_decoded(parsed))
+    if columns is not None:
+        flagged = flagged.select(*columns, "reason")
+    return _written(flagged).where(F.col("reason").isNull()).drop("reason")
 
 
 def route_collection(decoded: DataFrame) -> DataFrame:

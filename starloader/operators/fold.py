@@ -155,8 +155,11 @@ def fold_fields(events: DataFrame, alive: DataFrame | None = None) -> DataFrame:
     (the order key of the field's last whole write; null when the field only
     exists through nested writes).
     """
-    alive = alive if alive is not None else alive_documents(events)
-    writes = field_writes(events)
+    return fold_writes(field_writes(events), alive if alive is not None else alive_documents(events))
+
+
+def fold_writes(writes: DataFrame, alive: DataFrame) -> DataFrame:
+    """``fold_fields`` from the ``field_writes`` of the events; it needs only those that ``last_writes`` keeps."""
     whole = (
         writes.where(F.col("sub").isNull())
         .groupBy(*FIELD_KEY)
@@ -200,6 +203,34 @@ def fold_fields(events: DataFrame, alive: DataFrame | None = None) -> DataFrame:
     return plain.select(*columns).unionByName(rewritten.select(*columns))
 
 
+WRITE_COLUMNS = [*FIELD_KEY, "sub", "seq", "part", "pos", "value_json"]
+
+
+def merge_bases(bases: DataFrame) -> DataFrame:
+    """The last of several ``base_events`` of each document."""
+    last = F.max(F.struct("base_seq", "base_part", "alive")).alias("b")
+    return bases.groupBy(*DOC_KEY).agg(last).select(*DOC_KEY, "b.*")
+
+
+def last_writes(writes: DataFrame, bases: DataFrame) -> DataFrame:
+    """The field writes that can still matter, whatever events arrive later or earlier ones late.
+
+    These are the last whole write of each field and the nested writes after it, as far as they
+    are not older than the document's last image or delete. Whole writes are reduced to one a
+    field before they meet ``bases``.
+    """
+    bases = bases.select(*DOC_KEY, F.struct(F.col("base_seq").alias("seq"), F.col("base_part").alias("part"), F.lit(-1).alias("pos")).alias("base"))
+    last = F.max(F.struct("seq", "part", "pos", "value_json")).alias("w")
+    whole = (writes.where(F.col("sub").isNull()).groupBy(*FIELD_KEY).agg(last)
+             .select(*FIELD_KEY, F.lit(None).cast("string").alias("sub"), "w.*")
+             .join(bases, DOC_KEY, "left").where(F.col("base").isNull() | (_write_key() > F.col("base"))))
+    cut = whole.select(*FIELD_KEY, _write_key().alias("whole"))
+    nested = (writes.where(F.col("sub").isNotNull()).select(*WRITE_COLUMNS).distinct()
+              .join(bases, DOC_KEY, "left").join(cut, FIELD_KEY, "left")
+              .where(F.coalesce(_write_key() > F.greatest("base", "whole"), F.lit(True))))
+    return whole.select(*WRITE_COLUMNS).unionByName(nested.select(*WRITE_COLUMNS))
+
+
 def current_state(events: DataFrame) -> DataFrame:
     """``collection, doc_id, field, value_json`` of every live document (``_id`` excluded)."""
     return fold_fields(events).select(*FIELD_KEY, "value_json")

@@ -38,7 +38,7 @@ def cdc_decode_change(spark: SparkSession, folder: str) -> DataFrame:
 @job
 def cdc_route_collection(spark: SparkSession, folder: str) -> DataFrame:
     """The collection table each usable event goes to."""
-    return changes.route_collection(decoded_events(spark, folder))
+    return changes.route_collection(changes.decode(read_change_log(spark, folder), columns=["topic", "part", "seq", "collection"]))
 
 
 @job
