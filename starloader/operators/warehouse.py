@@ -165,6 +165,13 @@ def calendar(spark: SparkSession, dates: DataFrame) -> DataFrame:
     return frame.select(*calendar_columns(F.col("date"), first))
 
 
+def calendar_growth(existing: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The days of the calendar ``wanted`` that ``existing`` lacks, with keys after its last: later days first, then earlier ones."""
+    span = existing.agg(F.max("sk_time").alias("top"), F.min("date").alias("first")).first()
+    new = wanted.drop("sk_time").join(existing.select("date"), "date", "left_anti").withColumn("_before", F.col("date") < F.lit(span.first))
+    return surrogate_keys(new, ["_before", "date"], "sk_time", start=span.top + 1).select(*existing.columns)
+
+
 def dimension_json(dim: DataFrame, spec: list[TargetColumn], target: str) -> DataFrame:
     """``target, sk, natural_key, attrs``: a dimension row with the other columns as a JSON object."""
     sk = next(c.name for c in spec if c.role == "surrogate_key")
@@ -245,6 +252,45 @@ def validate_keys(looked_up: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+#: What can keep an order line out of the fact table, in the order of the tests.
+OUTCOMES = ("no_order", "no_client", "no_sales_rep", "no_office", "no_product", "no_date", "loaded")
+
+
+def load_audit(orders: DataFrame, details: DataFrame, clients: DataFrame, employees: DataFrame, offices: DataFrame,
+               products: DataFrame) -> DataFrame:
+    """Every order line's outcome: loaded, or the first test that it fails.
+
+    ``outcome, n_lines, n_fact_rows, amount``, a row per outcome that occurs. Where keys repeat,
+    the combination of rows that passes most tests counts, and ``n_fact_rows`` counts them all.
+    Each table is reduced to a row per key before it is joined, from the offices up to the
+    lines, so no key that occurs often multiplies rows or fills a task.
+    """
+    def chain(rows: DataFrame, key: str, ref: str, parents: DataFrame) -> DataFrame:
+        """How many tests after its own the best row of each ``key`` passes, and its number of combinations."""
+        joined = rows.groupBy(F.col(key).alias("key"), F.col(ref).alias("ref")).agg(F.count("*").alias("n"))
+        joined = joined.where("key is not null").join(parents.select(F.col("key").alias("ref"), "passed", "ways"), "ref", "left")
+        return joined.groupBy("key").agg(F.max(F.coalesce(F.col("passed") + 1, F.lit(0))).alias("passed"),
+                                         F.sum(F.col("n") * F.coalesce("ways", F.lit(0))).alias("ways"))
+
+    known = offices.where("office_id is not null").groupBy(F.col("office_id").alias("key")).agg(F.lit(0).alias("passed"), F.count("*").alias("ways"))
+    known = chain(clients, "client_id", "sales_rep_employee_id", chain(employees, "employee_id", "office_id", known))
+    dated = F.col("order_date").isNotNull()
+    rows = (orders.where("order_id is not null").groupBy("order_id", "client_id", dated.alias("dated")).agg(F.count("*").alias("n"))
+            .join(known.withColumnRenamed("key", "client_id"), "client_id", "left"))
+    # 0 to 2: no client, sales rep or office; 3: all found but no date; 4: all found.
+    found = F.coalesce(F.col("passed") + 1, F.lit(0))
+    best = rows.groupBy("order_id").agg(F.max(F.when((found == 3) & F.col("dated"), 4).otherwise(found)).alias("best"),
+                                        F.sum(F.when(F.col("dated"), F.col("n") * F.coalesce("ways", F.lit(0))).otherwise(0)).alias("ways"))
+    lines = details.groupBy("order_id", "product_id").agg(F.count("*").alias("n_lines"), F.sum(F.col("price_one") * F.col("quantity")).alias("amount"))
+    sold = products.where("product_id is not null").select("product_id", F.lit(True).alias("sold")).distinct()
+    place = (F.when(F.col("best").isNull(), 0).when(F.col("best") < 3, F.col("best") + 1).when(F.col("sold").isNull(), 4)
+             .when(F.col("best") == 3, 5).otherwise(6))
+    tested = lines.join(best, "order_id", "left").join(sold, "product_id", "left").withColumn("place", place)
+    loaded = F.when(F.col("place") == 6, F.col("n_lines") * F.col("ways")).otherwise(0)
+    counted = tested.groupBy("place").agg(F.sum("n_lines").alias("n_lines"), F.sum(loaded).cast("long").alias("n_fact_rows"), F.sum("amount").alias("amount"))
+    return counted.select(F.array(*[F.lit(x) for x in OUTCOMES])[F.col("place")].alias("outcome"), "n_lines", "n_fact_rows", "amount")
+
+
 # --- constraints -------------------------------------------------------------------
 
 def check_constraints(star: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

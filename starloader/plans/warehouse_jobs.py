@@ -179,16 +179,19 @@ def dim_calendar(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def lake_before(lake: dict[str, DataFrame], cutoff: dt.datetime) -> dict[str, DataFrame]:
+    """The lakehouse as it was at ``cutoff``: only payments and orders dated before it, the other tables whole."""
+    limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")  # wall-clock time, whatever zone the driver is in
+    return lake | {"payments": lake["payments"].where(F.col("payment_date") < limit),
+                   "orders": lake["orders"].where(F.col("order_date") < limit)}
+
+
 @job
 def dim_incremental_load(spark: SparkSession, folder: str, cutoff: dt.datetime = INCREMENT_CUTOFF) -> DataFrame:
     """dim_client after a first load of older rows and a second load of all rows."""
-    lake = read_lake(spark, folder, ("clients", "payments", "orders"))
-    load = StarLoad(spark, folder, read_lake(spark, folder, LAKE_TABLES))
+    load = StarLoad(spark, folder)
     spec = W.target_spec(load.star, "dim_client")
-    early = dict(load.lake)
-    limit = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")  # wall-clock time, whatever zone the driver is in
-    early["payments"] = lake["payments"].where(F.col("payment_date") < limit)
-    early["orders"] = lake["orders"].where(F.col("order_date") < limit)
+    early = lake_before(load.lake, cutoff)
     out = scratch_path(spark, "dim_client")
     first = W.load_dimension(spec, load.dimension_rows("dim_client", early))
     overwrite_table(first, out)
@@ -251,14 +254,15 @@ MAPPED_FACT_COLUMNS = (
 
 # --- the whole load ------------------------------------------------------------------
 
-def build_star(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
+def build_star(spark: SparkSession, folder: str, out: str, lake: dict[str, DataFrame] | None = None) -> dict[str, str]:
     """Match, load the dimensions, the calendar and the fact, each stage reading the last one's output.
 
     Writes the mapping (one JSON document per catalog), the four dimensions,
     ``dim_time``, ``fact_table`` (overwritten on a rerun), ``fact_rejects``
-    and ``constraint_report`` under ``out``; returns their paths.
+    and ``constraint_report`` under ``out``; returns their paths. ``lake`` holds the source
+    tables, if they are not those of ``folder``.
     """
-    load = StarLoad(spark, folder)
+    load = StarLoad(spark, folder, lake)
     paths = {}
     mapping = M.star_mapping(load.columns, load.fks, load.star)
     paths["mapping"] = f"{out}/mapping"
@@ -292,9 +296,9 @@ def build_star(spark: SparkSession, folder: str, out: str) -> dict[str, str]:
 class LoadedStar:
     """A star loaded by ``build_star`` into a fresh folder under the checkpoint root."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, lake: dict[str, DataFrame] | None = None):
         self.spark = spark
-        self.paths = build_star(spark, folder, scratch_path(spark, "star"))
+        self.paths = build_star(spark, folder, scratch_path(spark, "star"), lake)
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.paths[name])
