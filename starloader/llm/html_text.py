@@ -20,17 +20,25 @@ from starloader.llm.storage import stored
 TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*>)|[!?/][^>]*>)""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 WORDS = re.compile(r"[a-z]+")
+#: What becomes of an element's text: kept, kept if the page has no other article, or dropped (by a name, or for good).
+KEPT, SPARE, NAMED, DROPPED = range(4)
 
 #: Elements whose content is not text of the page.
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "math", "title", "object"}
 #: Elements that hold no part of an article.
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"}
-#: Words in class, id or role that mark such an element.
-ASIDE_WORDS = {
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "contentinfo",
-    "cookie", "cookies", "consent", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo",
-    "related", "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget",
+#: Names in class, id or role that mark such an element, also as the end of a longer name, like main-menu.
+ASIDE_NAMES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "contentinfo", "cookie", "cookies", "consent",
+    "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sharing",
+    "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Names of what readers wrote.
+COMMENT_NAMES = {"comment", "comments"}
+#: Parts of a name that say nothing about what an element holds.
+PLAIN_PARTS = {"area", "block", "box", "container", "content", "inner", "item", "items", "list", "section", "thread", "wrap", "wrapper"}
+#: A name with one of these is about the layout: with-sidebar, no-comments.
+LAYOUT_PARTS = {"with", "without", "has", "no", "hide", "show"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark",
@@ -43,20 +51,33 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td"
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "aside", "main", "digest", "hash")
+    __slots__ = ("tag", "parent", "fate", "main", "digest", "hash")
 
-    def __init__(self, tag: str, parent: _Element | None, aside: bool, main: bool):
-        self.tag, self.parent, self.aside, self.main = tag, parent, aside, main
+    def __init__(self, tag: str, parent: _Element | None, fate: int, main: bool):
+        self.tag, self.parent, self.fate, self.main = tag, parent, fate, main
         self.digest, self.hash = xxhash.xxh64(tag), 0
 
 
+def named_aside(attributes: str) -> int:
+    """What the names in a tag's attributes make of its text."""
+    fate = KEPT
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            parts = WORDS.findall(name)
+            while len(parts) > 1 and parts[-1] in PLAIN_PARTS:
+                parts.pop()
+            if parts and LAYOUT_PARTS.isdisjoint(parts):
+                fate = max(fate, DROPPED if parts[-1] in COMMENT_NAMES else NAMED if parts[-1] in ASIDE_NAMES else KEPT)
+    return fate
+
+
 def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
     """Blocks of text with the hashes of the subtrees around each, and all different subtree hashes of the page.
 
     If the page marks its article (``article`` or ``main``), only blocks inside it are
-    returned. White space within a block becomes one space; character references are decoded.
+    returned. An article inside an element that only its name marks as an aside counts if there is no other. White space within a block becomes one space; character references are decoded.
     """
-    root = _Element("html", None, False, False)
+    root = _Element("html", None, KEPT, False)
     at, blocks, words, found = root, [], [], []
 
     def flush() -> None:
@@ -89,7 +110,7 @@ def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
         if raw:
             text = html.unescape(raw) if "&" in raw else raw
             at.digest.update(text.encode("utf-8", "replace"))
-            if not at.aside:
+            if at.fate <= SPARE:
                 words.append(text)
 
     position = 0
@@ -119,15 +140,21 @@ def page_blocks(page: str) -> tuple[list[tuple[str, list[int]]], list[int]]:
             if open_one is not None:
                 close(open_one.parent)
             flush()
-        marked = {w for value in NAMES.findall(match[3]) for w in WORDS.findall(value.lower())} if "=" in match[3] else set()
-        main = at.main or (tag in ("article", "main") and not at.aside)
-        aside = at.aside or tag in ASIDE or (tag == "header" and not at.main) or (tag not in ("body", "html", "main") and not marked.isdisjoint(ASIDE_WORDS))
-        at = _Element(tag, at, aside, main and not aside)
+        fate, article = at.fate, tag in ("article", "main")
+        if tag in ASIDE or (tag == "header" and not at.main):
+            fate = DROPPED
+        elif fate < DROPPED and "=" in match[3] and tag not in ("body", "html", "main"):
+            fate = max(fate, named_aside(match[3]))
+        if article and at.fate == NAMED and fate == NAMED:
+            fate = SPARE
+        at = _Element(tag, at, fate, (at.main or article) and fate <= SPARE)
     add(page[position:])
     close(root)
     flush()
-    if any(node.main for _, node in blocks):
-        blocks = [(text, node) for text, node in blocks if node.main]
+    for fate in (KEPT, SPARE):
+        if any(node.main and node.fate == fate for _, node in blocks):
+            blocks = [(text, node) for text, node in blocks if node.main and node.fate == fate]
+            break
     out = []
     for text, node in blocks:
         around = []
