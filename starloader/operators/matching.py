@@ -15,7 +15,7 @@ shared checkpoint folder, which cuts lineage and survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # The dimensions matched, in the order they choose tables.
@@ -188,21 +188,24 @@ def star_mapping(columns: DataFrame, fks: DataFrame, star: DataFrame, dims=DIMEN
     return fact_rows.unionByName(measures).unionByName(dims_rows).withColumn("position", F.col("position").cast("int"))
 
 
-def mapping_documents(mapping: DataFrame) -> DataFrame:
-    """The mapping of each catalog as one JSON document: ``catalog, mapping``.
+DIMENSIONS = ("dim_client", "dim_employee", "dim_office", "dim_product")
+
+
+def mapping_documents(mapping: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:
+    """The mapping of each catalog as one JSON document, as the load jobs read it: ``catalog, mapping``.
 
-    ``{"fact_table": {"source": ..., "measures": [...]}, "dim_client": {"main": ..., "related": [...]}, ...}``
+    ``{"fact_matching": {"fact_table": ..., "match_table": [measures]}, "dimension_table": {"dim_client": [main, related ...], ...}}``
+    A dimension without tables has an empty array.
     """
-    per_target = (
-        mapping.groupBy("catalog", "target")
-        .agg(F.max(F.when(F.col("role").isin("fact", "main"), F.col("name"))).alias("main"),
-             F.transform(F.sort_array(F.collect_list(F.when(F.col("role").isin("measure", "related"),
-                                                            F.struct("position", "name")))),
-                         lambda x: x["name"]).alias("others"))
-    )
-    return per_target.groupBy("catalog").agg(
-        F.to_json(F.map_from_entries(F.collect_list(F.struct(
-            "target", F.struct(F.col("main").alias("main"), F.col("others").alias("others")))))).alias("mapping"))
+    rows = mapping.groupBy("catalog").agg(F.array_sort(F.collect_list(F.struct("target", "position", "role", "name"))).alias("rows"))
+
+    def names(target: str, *roles: str) -> Column:
+        own = F.filter("rows", lambda r: (r["target"] == target) & r["role"].isin(*roles))
+        return F.transform(own, lambda r: r["name"])
+
+    fact = F.struct(names("fact_table", "fact")[0].alias("fact_table"), names("fact_table", "measure").alias("match_table"))
+    tables = F.struct(*[names(d, "main", "related").alias(d) for d in dimensions])
+    return rows.select("catalog", F.to_json(F.struct(fact.alias("fact_matching"), tables.alias("dimension_table"))).alias("mapping"))
 
 
 def fk_components(columns: DataFrame, fks: DataFrame) -> DataFrame:

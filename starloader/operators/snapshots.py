@@ -36,9 +36,9 @@ def dump_collections(files: DataFrame) -> DataFrame:
         "file_name", F.lit(None).cast("string").alias("collection"),
         F.lit(None).cast("array<string>").alias("items"), F.lit("unparsable").alias("reason"))
     entries = files.where(ok).select("file_name", F.explode(J.text_fields(F.col("body"))).alias("collection", "arr"))
-    arrays = entries.select(
-        "file_name", "collection",
-        F.when(F.trim(F.col("arr")).startswith("["), F.from_json("arr", "array<string>")).alias("items"))
+    texts, values = F.from_json("arr", "array<string>"), F.from_json("arr", "array<variant>")
+    elements = F.transform(F.arrays_zip(values.alias("v"), texts.alias("t")), lambda x: F.coalesce(J.value_json(x["v"], x["t"]), F.lit("null")))
+    arrays = entries.select("file_name", "collection", F.when(F.trim(F.col("arr")).startswith("["), elements).alias("items"))
     return bad.unionByName(arrays.select(
         "file_name", "collection", "items",
         F.when(F.col("items").isNull(), F.lit("not_an_array")).alias("reason")))
@@ -47,7 +47,8 @@ def dump_collections(files: DataFrame) -> DataFrame:
 def snapshot_documents(files: DataFrame, keep_id: bool = False) -> tuple[DataFrame, DataFrame]:
     """Documents of the dumps and the rejected files or collections.
 
-    Returns ``(docs, rejects)``: ``docs`` has ``file_name, collection,
+    Elements that are not objects are kept as they are, but left out with ``keep_id``, since
+    they have none. Returns ``(docs, rejects)``: ``docs`` has ``file_name, collection,
     position, doc`` (``doc`` without ``_id`` unless ``keep_id``); ``rejects``
     has ``file_name, collection, reason``.
     """
@@ -55,9 +56,8 @@ def snapshot_documents(files: DataFrame, keep_id: bool = False) -> tuple[DataFra
     rejects = colls.where(F.col("reason").isNotNull()).select("file_name", "collection", "reason")
     docs = colls.where(F.col("items").isNotNull()).select(
         "file_name", "collection", F.posexplode("items").alias("position", "doc"))
-    docs = docs.where(J.object_keys(F.col("doc")).isNotNull())
-    if not keep_id:
-        docs = docs.withColumn("doc", J.object_without(F.col("doc"), "_id"))
+    whole = J.object_keys(F.col("doc")).isNotNull()
+    docs = docs.where(whole) if keep_id else docs.withColumn("doc", F.when(whole, J.object_without(F.col("doc"), "_id")).otherwise(F.col("doc")))
     return docs.withColumn("position", F.col("position").cast("int")), rejects
 
 

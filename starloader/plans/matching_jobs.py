@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloader.operators import matching as M
-from starloader.sources.tables import read_table
-from starloader.session import job
+from starloader.sources.tables import overwrite_table, read_table
+from starloader.session import job, scratch_path
 
 
 def _inputs(spark: SparkSession, folder: str):
@@ -81,11 +81,27 @@ def match_related_tables(spark: SparkSession, folder: str) -> DataFrame:
     return M.related_tables(chosen, fks, star)
 
 
+def export_mapping(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Match every catalog, write the mapping to ``out/mapping`` and a document per catalog to ``out/documents``; a rerun replaces both."""
+    columns, fks, star = _inputs(spark, folder)
+    overwrite_table(M.star_mapping(columns, fks, star), f"{out}/mapping")
+    mapping = spark.read.parquet(f"{out}/mapping")
+    M.mapping_documents(mapping).coalesce(1).write.mode("overwrite").json(f"{out}/documents")
+    return mapping
+
+
 @job
 def match_star_mapping(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole schema match per catalog."""
-    columns, fks, star = _inputs(spark, folder)
-    return M.star_mapping(columns, fks, star)
+    """The whole schema match per catalog; its documents are exported beside it."""
+    return export_mapping(spark, folder, scratch_path(spark, "star_mapping"))
+
+
+@job
+def match_mapping_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported mapping document of every catalog, read back."""
+    out = scratch_path(spark, "star_mapping")
+    export_mapping(spark, folder, out)
+    return spark.read.schema("catalog string, mapping string").json(f"{out}/documents")
 
 
 @job

@@ -21,7 +21,8 @@ def json_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     """One row per dumped document, without its old ``_id``; each collection is written as a table of its own."""
     docs, _ = S.snapshot_documents(dump_files(spark, folder))
     out = scratch_path(spark, "snapshot_tables")
-    overwrite_table(docs, out, partition_by=["collection"])
+    # The folder's name begins with a letter, so that an empty name keeps a folder of its own.
+    overwrite_table(docs.withColumn("table", F.concat(F.lit("c_"), "collection")), out, partition_by=["table"])
     return spark.read.schema(docs.schema).parquet(out).select(*docs.columns)
 
 
