@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloader.llm import arrays
-from starloader.llm.paragraph_dedup import line_words, repeated_paragraphs
+from starloader.llm.paragraph_dedup import line_words, paragraph_classes, texts_by_id
 from starloader.llm.storage import stored
 
 #: Words of a run: fewer in common are no passage.
@@ -82,9 +82,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Adds to the columns of ``repeated_paragraphs`` the number of the first ``word`` in the text,
     from 0, and the number of ``words``; both are null for whole paragraphs. ``place`` is the line
     where a passage begins. A passage of 30 equal words is always found, one of 15 to 29 often.
+    ``repeated_paragraphs`` says which rows are left out.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null and text is not null")
-    paragraphs = stored(repeated_paragraphs(rows), "repeated-paragraphs")
+    rows = texts_by_id(docs, id_col, text_col)
+    paragraphs = stored(paragraph_classes(rows), "repeated-paragraphs")
 
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
