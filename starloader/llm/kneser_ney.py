@@ -1,9 +1,15 @@
-"""Interpolated modified Kneser-Ney language model over word pairs.
-
-Spark counts words, then pairs, of the training texts. The counts are stored as
-sorted hash arrays in the shared folder, a file for each range of keys, and workers
-map these files into memory to score texts; no process ever loads the model whole.
-A pair's key holds the numbers of its two words, mixed so that keys spread evenly.
+"""Interpolated modified Kneser-Ney language model over word sequences.
+
+Spark counts the words of the training texts, then their sequences of ``order`` words.
+Each shorter order follows from the one above it: a sequence counts once for every
+different word seen before it. The counts are stored as sorted hash arrays in the shared
+folder, a file for each range of keys, and workers map these files into memory to score
+texts; no process ever loads the model whole.
+
+All sequences with the same history (the words before the last one) share a file, so
+that how often a history goes on, and in how many ways, is counted where it is stored.
+Histories made only of words that are frequent enough to fill a file are dealt out over
+all files instead, and their totals are added up in a table of their own.
 """
 
 from __future__ import annotations
@@ -25,20 +31,25 @@ SLICE_CHARS = 1 << 21
 WORDS_PER_FILE = 1 << 21
 TOKENS_PER_FILE = 1 << 22
 HELD_KEYS = 1 << 21
-_MIX = 0x9E3779B97F4A7C15
-_UNMIX = np.uint64(pow(_MIX, -1, 1 << 64))
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
+UNKNOWN = (1 << 32) - 1
+ROWS = "name string, part long, data array<binary>"
 
 
-def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """A key of each pair of word numbers; ``unmixed`` gives them back."""
-    keys = (left.astype(np.uint64) << _HALF | right.astype(np.uint64)) * np.uint64(_MIX)
+def spread(keys: np.ndarray) -> np.ndarray:
+    """Keys spread evenly over 64 bits; different keys stay different."""
+    keys = (keys ^ keys >> _HALF) * _MIX
     return keys ^ keys >> _HALF
 
 
-def unmixed(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = (keys ^ keys >> _HALF) * _UNMIX
-    return (pairs >> _HALF).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+def sequence_keys(columns: list[np.ndarray]) -> np.ndarray:
+    """A key of each sequence of word numbers: exact for one or two words, a 64-bit hash for more."""
+    keys = columns[0].astype(np.uint64)
+    for k, column in enumerate(columns[1:]):
+        keys = spread(keys) if k else keys
+        keys = (keys << _HALF | keys >> _HALF) ^ column.astype(np.uint64)
+    return spread(keys)
 
 
 def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -51,22 +62,29 @@ def words_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return arrays.piece_keys(joined, edges[::2], edges[1::2]), np.searchsorted(edges[::2], starts)
 
 
-def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted distinct keys with the sums of their counts."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+def summed(keys: np.ndarray, counts: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Different rows of keys and ``columns`` in the order of their keys, with the sums of their counts.
+
+    Rows are different if their key or the last of their columns is.
+    """
+    order = np.lexsort((*columns[-1:], keys)) if columns else np.argsort(keys)
+    keys, counts, *columns = (x[order] for x in (keys, counts, *columns))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    for column in columns[-1:]:
+        new[1:] |= column[1:] != column[:-1]
+    first = np.flatnonzero(new)
+    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts, *(c[first] for c in columns)
 
 
 class _Counter:
-    """Sums counts by key and gives them out, a row for each range of keys, whenever it holds many."""
+    """Sums counts of rows and gives them out, packed by ranges of keys, whenever it holds many."""
 
-    def __init__(self, bits: int):
-        self.bits, self.parts, self.size = bits, [], 0
+    def __init__(self, name: str, bits: int):
+        self.name, self.bits, self.parts, self.size = name, bits, [], 0
 
-    def add(self, keys: np.ndarray) -> Iterator[pd.DataFrame]:
-        self.parts.append(np.unique(keys, return_counts=True))
+    def add(self, keys: np.ndarray, *columns: np.ndarray) -> Iterator[pd.DataFrame]:
+        self.parts.append(summed(keys, np.ones(len(keys), np.int64), *columns))
         self.size += len(self.parts[-1][0])
         if self.size > HELD_KEYS:
             self._join()
@@ -80,8 +98,8 @@ class _Counter:
     def flush(self) -> Iterator[pd.DataFrame]:
         if self.parts:
             self._join()
-            keys, counts = self.parts[0]
-            yield packed_rows(file_of(keys, self.bits), keys, counts)
+            keys, counts, *columns = self.parts[0]
+            yield packed_rows(self.name, file_of(keys, self.bits), *(columns or [keys]), counts)
             self.parts, self.size = [], 0
 
 
@@ -89,26 +107,31 @@ def file_of(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
 
 
-def packed_rows(groups: np.ndarray, keys: np.ndarray, *values: np.ndarray) -> pd.DataFrame:
-    """One row for each run of equal ``groups``: its keys, and each array of values in the smallest type that holds it."""
-    edges = np.flatnonzero(np.concatenate(([True], groups[1:] != groups[:-1], [True]))) if len(groups) else np.zeros(1, np.int64)
-    rows = {"part": groups[edges[:-1]], "data": []}
-    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        columns = [keys[a:b], *(v[a:b].astype(np.min_scalar_type(int(v[a:b].max()))) for v in values)]
-        rows["data"].append([c.dtype.str.encode() + b" " + c.tobytes() for c in columns])
-    return pd.DataFrame(rows)
+def smallest(values: np.ndarray) -> np.ndarray:
+    """The same whole numbers in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
 
 
-PACKED = "part long, data array<binary>"
+def packed_rows(name: str, parts: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
+    """One row for each run of equal ``parts``, with its piece of every column; the bytes of equal weight stand together to compress well."""
+    edges = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1], [True]))) if len(parts) else np.zeros(1, np.int64)
+    data = []
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+        pieces = [smallest(c[a:b]) for c in columns]
+        data.append([c.dtype.str.encode() + b" " + c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in pieces])
+    return pd.DataFrame({"name": name, "part": parts[edges[:-1]], "data": data})
 
 
 def unpacked(data: pd.Series) -> list[np.ndarray]:
-    """The columns of all packed rows, put end to end."""
+    """The columns of all packed rows, put end to end, as 64-bit numbers."""
     columns = []
     for column in zip(*data):
-        parts = [bytes(x).partition(b" ") for x in column]
-        columns.append(np.concatenate([np.frombuffer(raw, np.dtype(kind.decode())) for kind, _, raw in parts]))
-    return [c if c.dtype == np.uint64 else c.astype(np.int64) for c in columns]
+        parts = []
+        for kind, _, raw in (bytes(x).partition(b" ") for x in column):
+            kind = np.dtype(kind.decode())
+            parts.append(np.frombuffer(raw, np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).ravel().astype(np.uint64))
+        columns.append(np.concatenate(parts))
+    return columns
 
 
 def _save(path: str, values: np.ndarray) -> None:
@@ -173,69 +196,114 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
 
 
+@dataclass
+class Sequences:
+    """Counts of the sequences of some length, found by history and last word."""
+
+    folder: str
+    length: int
+    bits: int
+    parts: set[int]
+    frequent: np.ndarray
+    totals: HashArrays
+    discounts: np.ndarray
+    _open: dict[str, np.ndarray] = field(default_factory=dict)
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_open": {}}
+
+    def column(self, part: int, kind: str) -> np.ndarray:
+        path = f"{self.folder}/sequences{self.length}-{part}.{kind}"
+        if path not in self._open:
+            self._open[path] = _load(path)
+        return self._open[path]
+
+    def find(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The count of each sequence; and of its history the total, and how many words follow it once, twice and more often."""
+        places, histories, dealt = placed(columns, self.frequent)
+        order = np.argsort(places)
+        edges = np.searchsorted(file_of(places[order], self.bits), np.arange((1 << self.bits) + 1))
+        counts, follows = np.zeros(len(places), np.int64), np.zeros((len(places), 4), np.int64)
+        for part in np.flatnonzero(np.diff(edges)).tolist():
+            if part not in self.parts:
+                continue
+            own = order[edges[part] : edges[part + 1]]
+            held = self.column(part, "histories")
+            at = np.minimum(np.searchsorted(held, histories[own]), len(held) - 1)
+            known = held[at] == histories[own]
+            own, at = own[known], at[known]
+            follows[own] = self.column(part, "follows")[at]
+            held, wanted = self.column(part, "keys"), at.astype(np.uint64) << _HALF | columns[-1][own].astype(np.uint64)
+            at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
+            counts[own] = np.where(held[at] == wanted, self.column(part, "counts")[at], 0)
+        if dealt.any():
+            follows[dealt] = np.stack(self.totals.find(histories[dealt], FOLLOWS)[1:], 1)
+        return counts, follows
+
+
+FOLLOWS = ("total", "once", "twice", "more")
+
+
+def placed(columns: list[np.ndarray], frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key that tells a sequence's file, the key of its history, and whether the history is dealt out over all files."""
+    histories = sequence_keys(columns[:-1])
+    dealt = np.full(len(histories), len(frequent) > 0)
+    for column in columns[:-1] if len(frequent) else []:
+        dealt &= np.isin(column, frequent)
+    return np.where(dealt, spread(~histories ^ spread(columns[-1].astype(np.uint64))), histories), histories, dealt
+
+
+def sequences(numbers: np.ndarray, starts: np.ndarray, length: int, end: int) -> list[np.ndarray]:
+    """For every word and text end, the ``length - 1`` words before it and itself, as columns; ``end + 1`` stands before a text.
+
+    ``starts`` tells where each text begins among ``numbers``, in which every text has its end.
+    """
+    offset = np.arange(len(numbers)) - np.repeat(starts[:-1], np.diff(starts))
+    columns = [numbers]
+    for back in range(1, length):
+        column = np.full(len(numbers), end + 1)
+        column[back:] = numbers[:-back]
+        column[offset < back] = end + 1
+        columns.insert(0, column)
+    return columns
+
+
 @dataclass
 class Model:
-    """Where the counts are, and the few totals that scoring needs. Word numbers: ``end`` closes a text, ``end + 1`` opens it."""
+    """Where the counts are, and the few totals that scoring needs. Word number ``end`` closes a text, ``end + 1`` opens it."""
 
     words: HashArrays
-    pairs: HashArrays
+    levels: list[Sequences]
     texts: int
     tokens: int
-    span: int
-    pair_discounts: np.ndarray
+    end_before: int
     word_discounts: np.ndarray
     n_pairs: int
     reserve: float
-    _open: dict[int, np.ndarray] = field(default_factory=dict)
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"_open": {}}
 
     @property
     def end(self) -> int:
         return int(self.words.offsets[-1])
 
-    def follows(self, numbers: np.ndarray) -> np.ndarray:
-        """For each word number: different words seen before it, and how many words followed it once, twice, more often."""
-        out = np.zeros((len(numbers), 4), np.int64)
-        part = numbers // self.span
-        order = np.argsort(numbers, kind="stable")
-        for k in np.unique(part[numbers >= 0]).tolist():
-            own = order[slice(*np.searchsorted(numbers[order], (k * self.span, (k + 1) * self.span)))]
-            if k not in self._open:
-                path = f"{self.words.folder}/follows-{k}"
-                self._open[k] = _load(path) if os.path.exists(f"{path}.npy") else np.zeros((self.span, 4), np.uint32)
-            out[own] = self._open[k][numbers[own] - k * self.span]
-        return out
-
     def score(self, texts: list[str]) -> pd.DataFrame:
         """Tokens, known tokens, and log10 probabilities under single-word counts and under the model."""
         keys, starts = words_of(texts)
-        number, count = self.words.find(keys, ("counts",))
-        ends = starts[1:] + np.arange(1, len(texts) + 1) - 1
-        number, count = np.insert(number, starts[1:], self.end), np.insert(count, starts[1:], self.texts)
-        first = np.concatenate(([0], ends[:-1] + 1))
-        before = np.concatenate(([0], number[:-1]))
-        before[first] = self.end + 1
-        before_count = np.concatenate(([0], count[:-1]))
-        before_count[first] = self.texts
+        number, count, before = self.words.find(keys, ("counts", "before"))
+        number, count, before = (np.insert(x, starts[1:], e) for x, e in ((number, self.end), (count, self.texts), (before, self.end_before)))
+        starts = starts + np.arange(len(starts))
         kinds = self.end + (self.texts > 0)
-        base = np.log10((count + 1) / (self.tokens + kinds + 1))
-        both = (number >= 0) & (before >= 0)
-        pair = np.zeros(len(number), np.int64)
-        pair[both] = self.pairs.find(mixed(before[both], number[both]), ("counts",))[1]
-        own, former = self.follows(number), self.follows(before)
-        single = (own[:, 0] - self.word_discounts[np.minimum(own[:, 0], 3)]) / max(self.n_pairs, 1) + self.reserve / (kinds + 1)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            kept = (pair - self.pair_discounts[np.minimum(pair, 3)]) / before_count
-            weight = (former[:, 1:] @ self.pair_discounts[1:]) / before_count
-        probability = np.where(before_count > 0, kept + weight * single, single)
-        score = np.log10(probability)
+        probability = (before - self.word_discounts[np.minimum(before, 3)]) / max(self.n_pairs, 1) + self.reserve / (kinds + 1)
+        columns = sequences(np.where(number < 0, UNKNOWN, number), starts, len(self.levels) + 1, self.end)
+        for level in self.levels:
+            seen, follows = level.find(columns[-level.length :])
+            total = np.maximum(follows[:, 0], 1)
+            longer = (seen - level.discounts[np.minimum(seen, 3)] + (follows[:, 1:] @ level.discounts[1:]) * probability) / total
+            probability = np.where(follows[:, 0] > 0, longer, probability)
         return pd.DataFrame({
-            "n_tokens": np.diff(starts) + 1,
-            "n_known": np.add.reduceat((count > 0).astype(np.int64), first),
-            "base_score": np.add.reduceat(base, first),
-            "score": np.add.reduceat(score, first),
+            "n_tokens": np.diff(starts),
+            "n_known": np.add.reduceat((count > 0).astype(np.int64), starts[:-1]),
+            "base_score": np.add.reduceat(np.log10((count + 1) / (self.tokens + kinds + 1)), starts[:-1]),
+            "score": np.add.reduceat(np.log10(probability), starts[:-1]),
         })
 
 
@@ -243,19 +311,31 @@ def _bits(items: int, each: int) -> int:
     return max(0, int(np.ceil(np.log2(max(items, 1) / each))))
 
 
-def train(texts: DataFrame, text_col: str = "text") -> Model:
-    """Count the words and word pairs of all texts and store them. A null text counts as empty.
+def _about(name: str, part: int, *numbers: np.ndarray) -> pd.DataFrame:
+    """A row of figures about a finished file; later steps pass it on."""
+    return pd.DataFrame({"name": [f"about {name}"], "part": [part], "data": [[np.asarray(n, np.int64).tobytes() for n in numbers]]})
+
+
+def _times(counts: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5]
+
+
+def train(texts: DataFrame, text_col: str = "text", order: int = 3, per_file: int = TOKENS_PER_FILE) -> Model:
+    """Count the words and the sequences of up to ``order`` words of all texts and store them. A null text counts as empty.
 
-    Only one row for each file reaches the driver.
+    A file holds about ``per_file`` sequences. One row of figures for each file reaches the
+    driver, and the numbers of words that occur at least ``per_file`` times.
     """
+    if order < 2:
+        raise ValueError("the order must be 2 or more")
     folder = storage.mounted(storage.shared_folder(texts.sparkSession, "language-model"))
     texts = texts.select(F.coalesce(text_col, F.lit("")).alias("text"))
     n_texts, size = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     # A word takes about six bytes; the files only differ in size if it does not.
-    word_bits, pair_bits = _bits(size // 24, WORDS_PER_FILE), _bits(size // 6, TOKENS_PER_FILE)
+    word_bits, bits = _bits(size // 24, WORDS_PER_FILE), _bits(size // 6, per_file)
 
     def count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = _Counter(word_bits)
+        counter = _Counter("words", word_bits)
         for frame in frames:
             part = frame["text"].tolist()
             for a, b in arrays.slices(part, SLICE_CHARS):
@@ -263,63 +343,102 @@ def train(texts: DataFrame, text_col: str = "text") -> Model:
         yield from counter.flush()
 
     def save_words(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = summed(*unpacked(rows["data"]))
         part = int(rows["part"].iloc[0])
+        keys, counts = summed(*unpacked(rows["data"]))
         _save(f"{folder}/words-{part}.keys", keys)
-        _save(f"{folder}/words-{part}.counts", counts.astype(np.min_scalar_type(int(counts.max()))))
-        return pd.DataFrame({"part": [part], "size": [len(keys)], "total": [counts.sum()]})
-
-    files = texts.mapInPandas(count_words, PACKED).groupBy("part").applyInPandas(save_words, "part long, size long, total long").collect()
-    words = HashArrays(folder, "words", word_bits, {f["part"]: f["size"] for f in files})
-    end, tokens = int(words.offsets[-1]), sum(f["total"] for f in files) + n_texts
-    if end + 2 > 1 << 32:
-        raise ValueError("more than 2**32 different words")
-    span = -(-(end + 2) // (1 << word_bits))
-
-    def count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = _Counter(pair_bits)
+        _save(f"{folder}/words-{part}.counts", smallest(counts))
+        return _about("words", part, [len(keys), counts.sum()], np.flatnonzero(counts >= per_file))
+
+    def figures(rows: DataFrame) -> dict[tuple[str, int], list[np.ndarray]]:
+        return {(r["name"].removeprefix("about "), r["part"]): [np.frombuffer(bytes(d), np.int64) for d in r["data"]] for r in rows.collect()}
+
+    files = {part: about for (_, part), about in figures(texts.mapInPandas(count_words, ROWS).groupBy("part").applyInPandas(save_words, ROWS)).items()}
+    words = HashArrays(folder, "words", word_bits, {part: int(f[0][0]) for part, f in files.items()})
+    offsets, tokens = words.offsets, sum(int(f[0][1]) for f in files.values()) + n_texts
+    end = int(offsets[-1])
+    if end + 2 > UNKNOWN:
+        raise ValueError("too many different words for 32-bit numbers")
+    frequent = np.concatenate([f[1] + offsets[part] for part, f in files.items()] + [np.full(int(n_texts >= per_file), end + 1)]).astype(np.int64)
+
+    def count_sequences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counter = _Counter(f"sequences{order}", bits)
         for frame in frames:
             part = frame["text"].tolist()
             for a, b in arrays.slices(part, SLICE_CHARS):
                 keys, starts = words_of(part[a:b])
-                number = words.find(keys)[0]
-                right = np.insert(number, starts[1:], end)
-                left = np.insert(number, starts[:-1], end + 1)
-                yield from counter.add(mixed(left, right))
+                numbers = np.insert(words.find(keys)[0], starts[1:], end)
+                columns = [c.astype(np.uint32) for c in sequences(numbers, starts + np.arange(len(starts)), order, end)]
+                yield from counter.add(placed(columns, frequent)[0], *columns)
         yield from counter.flush()
 
-    def save_pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, counts = summed(*unpacked(rows["data"]))
-        part = int(rows["part"].iloc[0])
-        _save(f"{folder}/pairs-{part}.keys", keys)
-        _save(f"{folder}/pairs-{part}.counts", counts.astype(np.min_scalar_type(int(counts.max()))))
-        left, right = unmixed(keys)
-        numbers, inverse = np.unique(np.concatenate((left, right)), return_inverse=True)
-        kind = np.concatenate((np.minimum(counts, 3), np.zeros(len(right), np.int64)))
-        follows = np.bincount(inverse * 4 + kind, minlength=4 * len(numbers)).reshape(-1, 4)
-        out = packed_rows(numbers // span, numbers.astype(np.uint64), *follows.T)
-        times = np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-        about = pd.DataFrame({"part": [-1 - part], "data": [[np.array([len(keys), *times], np.int64).tobytes()]]})
-        return pd.concat((out, about), ignore_index=True)
-
-    def save_follows(rows: pd.DataFrame) -> pd.DataFrame:
-        part = int(rows["part"].iloc[0])
-        numbers, *columns = unpacked(rows["data"])
-        follows = np.zeros((span, 4), np.int64)
-        for k, column in enumerate(columns):
-            follows[:, k] = np.bincount(numbers.astype(np.int64) - part * span, column, span)
-        _save(f"{folder}/follows-{part}", follows.astype(np.uint32))
-        return pd.DataFrame([[part, *np.bincount(np.minimum(follows[:, 0], 5), minlength=6)[1:]]], columns=["part", "n1", "n2", "n3", "n4", "n5"])
-
-    saved = storage.stored(texts.mapInPandas(count_pairs, PACKED).groupBy("part").applyInPandas(save_pairs, PACKED), "word-follows")
-    about = {-1 - r["part"]: np.frombuffer(bytes(r["data"][0]), np.int64) for r in saved.where("part < 0").collect()}
-    kinds = saved.where("part >= 0").groupBy("part").applyInPandas(save_follows, "part long, n1 long, n2 long, n3 long, n4 long, n5 long").collect()
-    totals = sum(about.values(), np.zeros(5, np.int64))
-    seen = np.array([r[1:] for r in kinds], np.int64).reshape(-1, 5).sum(0)
-    own = discounts(seen[:4])
-    reserve = (own[1] * seen[0] + own[2] * seen[1] + own[3] * seen[2:].sum()) / max(int(totals[0]), 1) if totals[0] else 1.0
-    pairs = HashArrays(folder, "pairs", pair_bits, {k: int(v[0]) for k, v in about.items()})
-    return Model(words, pairs, n_texts, tokens, span, discounts(totals[1:]), own, int(totals[0]), float(reserve))
+    def save_sequences(length: int, part: int, counts: np.ndarray, columns: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        """Store the sequences of one file, and give out those a word shorter and the totals of histories dealt out."""
+        histories, counts, *columns = summed(sequence_keys(columns[:-1]), counts, *columns)
+        new = np.concatenate(([True], histories[1:] != histories[:-1]))
+        first = np.flatnonzero(new)
+        follows = [np.add.reduceat(x.astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        path = f"{folder}/sequences{length}-{part}"
+        _save(f"{path}.histories", histories[first])
+        _save(f"{path}.follows", smallest(np.stack(follows, 1)))
+        _save(f"{path}.keys", (np.cumsum(new) - 1).astype(np.uint64) << _HALF | columns[-1])
+        _save(f"{path}.counts", smallest(counts))
+        yield _about(f"sequences{length}", part, _times(counts), [len(counts)])
+        dealt = placed([c[first] for c in columns], frequent)[2]
+        yield packed_rows(f"totals{length}", file_of(histories[first][dealt], bits), histories[first][dealt], *(f[dealt] for f in follows))
+        shorter = columns[1:]
+        if length > 2:
+            keys, times, *shorter = summed(placed(shorter, frequent)[0], np.ones(len(counts), np.int64), *shorter)
+            yield packed_rows(f"sequences{length - 1}", file_of(keys, bits), *shorter, times)
+        else:
+            numbers, times = summed(shorter[0].astype(np.int64), np.ones(len(counts), np.int64))
+            yield packed_rows("before", np.searchsorted(offsets[1:], numbers, side="right"), numbers, times)
+
+    def save_totals(name: str, part: int, histories: np.ndarray, follows: list[np.ndarray]) -> pd.DataFrame:
+        keys, inverse = np.unique(histories, return_inverse=True)
+        _save(f"{folder}/{name}-{part}.keys", keys)
+        for kind, values in zip(FOLLOWS, follows):
+            _save(f"{folder}/{name}-{part}.{kind}", np.bincount(inverse, values, len(keys)).astype(np.int64))
+        return _about(name, part, [len(keys)])
+
+    def save_before(part: int, numbers: np.ndarray, times: np.ndarray) -> pd.DataFrame:
+        """How many different words stand before each word, beside the other columns of its file; the text end has no file."""
+        _, before = summed(numbers, times)
+        if part < 1 << word_bits:
+            _save(f"{folder}/words-{part}.before", smallest(before))
+        return _about("before", part, _times(before), [len(before), before.sum()])
+
+    def save(rows: pd.DataFrame) -> pd.DataFrame:
+        name, part = rows["name"].iloc[0], int(rows["part"].iloc[0])
+        if name.startswith("about "):
+            return rows
+        first, *columns = unpacked(rows["data"])
+        if name.startswith("totals"):
+            return save_totals(name, part, first, columns)
+        if name == "before":
+            return save_before(part, first, columns[0])
+        return pd.concat(save_sequences(len(columns), part, columns[-1], [first, *columns[:-1]]), ignore_index=True)
+
+    rows = texts.mapInPandas(count_sequences, ROWS)
+    for _ in range(order):
+        rows = rows.groupBy("name", "part").applyInPandas(save, ROWS)
+    about = figures(rows)
+
+    def summary(name: str) -> dict[int, list[np.ndarray]]:
+        return {part: f for (own, part), f in about.items() if own == name}
+
+    levels = []
+    for length in range(2, order + 1):
+        found = summary(f"sequences{length}")
+        totals = HashArrays(folder, f"totals{length}", bits, {part: int(f[0][0]) for part, f in summary(f"totals{length}").items()})
+        cuts = discounts(sum((f[0] for f in found.values()), np.zeros(4, np.int64)))
+        levels.append(Sequences(folder, length, bits, set(found), frequent, totals, cuts))
+    found = summary("before")
+    times = sum((f[0] for f in found.values()), np.zeros(4, np.int64))
+    kinds, n_pairs = (int(sum(f[1][k] for f in found.values())) for k in (0, 1))
+    own = discounts(times)
+    reserve = (own[1] * times[0] + own[2] * times[1] + own[3] * (kinds - times[0] - times[1])) / n_pairs if n_pairs else 1.0
+    end_before = int(found[1 << word_bits][1][1]) if n_pairs else 0
+    return Model(words, levels, n_texts, tokens, end_before, own, n_pairs, float(reserve))
 
 
 _MODELS: dict[str, Model] = {}
