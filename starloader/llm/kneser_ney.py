@@ -21,6 +21,7 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,12 +114,12 @@ def smallest(values: np.ndarray) -> np.ndarray:
 
 
 def packed_rows(name: str, parts: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
-    """One row for each run of equal ``parts``, with its piece of every column; the bytes of equal weight stand together to compress well."""
+    """One row for each run of equal ``parts``, with its piece of every column; bytes of equal weight stand together, which compresses well."""
     edges = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1], [True]))) if len(parts) else np.zeros(1, np.int64)
-    data = []
+    data, packer = [], zstandard.ZstdCompressor(level=1)
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
         pieces = [smallest(c[a:b]) for c in columns]
-        data.append([c.dtype.str.encode() + b" " + c.view(np.uint8).reshape(len(c), -1).T.tobytes() for c in pieces])
+        data.append([c.dtype.str.encode() + b" " + packer.compress(c.view(np.uint8).reshape(len(c), -1).T.tobytes()) for c in pieces])
     return pd.DataFrame({"name": name, "part": parts[edges[:-1]], "data": data})
 
 
@@ -129,7 +130,7 @@ def unpacked(data: pd.Series) -> list[np.ndarray]:
         parts = []
         for kind, _, raw in (bytes(x).partition(b" ") for x in column):
             kind = np.dtype(kind.decode())
-            parts.append(np.frombuffer(raw, np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).ravel().astype(np.uint64))
+            parts.append(np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind).ravel().astype(np.uint64))
         columns.append(np.concatenate(parts))
     return columns
 
@@ -196,9 +197,24 @@ def discounts(times: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], 0, [0, 1, 2, 3])
 
 
+def position(words: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted word stands in its own sorted range of ``words``, or -1."""
+    last = high
+    while (unsure := low < high).any():
+        middle = (low + high) // 2
+        less = unsure & (words[np.minimum(middle, len(words) - 1)] < wanted)
+        low, high = np.where(less, middle + 1, low), np.where(unsure & ~less, middle, high)
+    found = (low < last) & (words[np.minimum(low, len(words) - 1)] == wanted)
+    return np.where(found, low, -1)
+
+
 @dataclass
 class Sequences:
-    """Counts of the sequences of some length, found by history and last word."""
+    """Counts of the sequences of some length, found by history and last word.
+
+    Most histories have a single word after them. They are kept apart: all their totals
+    follow from the one count.
+    """
 
     folder: str
     length: int
@@ -218,6 +234,14 @@ class Sequences:
             self._open[path] = _load(path)
         return self._open[path]
 
+    def _held(self, part: int, kind: str, histories: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the histories that a file has, and which of ``own`` they belong to."""
+        held = self.column(part, f"{kind}.histories")
+        at = np.searchsorted(held, histories[own])
+        known = np.flatnonzero(at < len(held))
+        known = known[held[at[known]] == histories[own[known]]]
+        return at[known], own[known]
+
     def find(self, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The count of each sequence; and of its history the total, and how many words follow it once, twice and more often."""
         places, histories, dealt = placed(columns, self.frequent)
@@ -228,14 +252,18 @@ class Sequences:
             if part not in self.parts:
                 continue
             own = order[edges[part] : edges[part + 1]]
-            held = self.column(part, "histories")
-            at = np.minimum(np.searchsorted(held, histories[own]), len(held) - 1)
-            known = held[at] == histories[own]
-            own, at = own[known], at[known]
-            follows[own] = self.column(part, "follows")[at]
-            held, wanted = self.column(part, "keys"), at.astype(np.uint64) << _HALF | columns[-1][own].astype(np.uint64)
-            at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
-            counts[own] = np.where(held[at] == wanted, self.column(part, "counts")[at], 0)
+            at, hit = self._held(part, "single", histories, own)
+            if len(hit):
+                seen = self.column(part, "single.counts")[at].astype(np.int64)
+                counts[hit] = np.where(self.column(part, "single.words")[at] == columns[-1][hit], seen, 0)
+                follows[hit, 0] = seen
+                follows[hit, np.minimum(seen, 3)] = 1
+            at, hit = self._held(part, "several", histories, own)
+            if len(hit):
+                follows[hit] = self.column(part, "several.follows")[at]
+                starts = self.column(part, "several.starts")
+                place = position(self.column(part, "several.words"), starts[at].astype(np.int64), starts[at + 1].astype(np.int64), columns[-1][hit])
+                counts[hit] = np.where(place < 0, 0, self.column(part, "several.counts")[place])
         if dealt.any():
             follows[dealt] = np.stack(self.totals.find(histories[dealt], FOLLOWS)[1:], 1)
         return counts, follows
@@ -374,14 +402,17 @@ def train(texts: DataFrame, text_col: str = "text", order: int = 3, per_file: in
     def save_sequences(length: int, part: int, counts: np.ndarray, columns: list[np.ndarray]) -> Iterator[pd.DataFrame]:
         """Store the sequences of one file, and give out those a word shorter and the totals of histories dealt out."""
         histories, counts, *columns = summed(sequence_keys(columns[:-1]), counts, *columns)
-        new = np.concatenate(([True], histories[1:] != histories[:-1]))
-        first = np.flatnonzero(new)
+        first = np.flatnonzero(np.concatenate(([True], histories[1:] != histories[:-1])))
         follows = [np.add.reduceat(x.astype(np.int64), first) for x in (counts, counts == 1, counts == 2, counts > 2)]
-        path = f"{folder}/sequences{length}-{part}"
-        _save(f"{path}.histories", histories[first])
-        _save(f"{path}.follows", smallest(np.stack(follows, 1)))
-        _save(f"{path}.keys", (np.cumsum(new) - 1).astype(np.uint64) << _HALF | columns[-1])
-        _save(f"{path}.counts", smallest(counts))
+        size = np.diff(first, append=len(counts))
+        single, path = size == 1, f"{folder}/sequences{length}-{part}"
+        for kind, own in (("single", single), ("several", ~single)):
+            rows = np.repeat(own, size)
+            _save(f"{path}.{kind}.histories", histories[first[own]])
+            _save(f"{path}.{kind}.words", columns[-1][rows].astype(np.uint32))
+            _save(f"{path}.{kind}.counts", smallest(counts[rows]))
+        _save(f"{path}.several.starts", np.cumsum([0, *size[~single]]).astype(np.uint32))
+        _save(f"{path}.several.follows", smallest(np.stack(follows, 1)[~single]))
         yield _about(f"sequences{length}", part, _times(counts), [len(counts)])
         dealt = placed([c[first] for c in columns], frequent)[2]
         yield packed_rows(f"totals{length}", file_of(histories[first][dealt], bits), histories[first][dealt], *(f[dealt] for f in follows))
