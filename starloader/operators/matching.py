@@ -208,6 +208,28 @@ def mapping_documents(mapping: DataFrame, dimensions: tuple[str, ...] = DIMENSIO
     return rows.select("catalog", F.to_json(F.struct(fact.alias("fact_matching"), tables.alias("dimension_table"))).alias("mapping"))
 
 
+def column_lineage(mapping: DataFrame, columns: DataFrame, fks: DataFrame, star: DataFrame, fact: str = FACT) -> DataFrame:
+    """The source table that feeds each column of the star, per catalog: ``catalog, target, column_name, source_table``.
+
+    A column comes from the first table of its target, by ``position``, that has a column of
+    exactly its name. Related tables count only if they have a foreign key to the target's first
+    table, because a load can join no others. ``source_table`` is null for columns that a load
+    would leave empty. ``mapping`` is a stored ``star_mapping``.
+    """
+    tables = mapping.where(F.col("role").isin("fact", "main", "related")).select("catalog", "target", "position", F.col("name").alias("table_name"))
+    first = tables.groupBy("catalog", "target").agg(F.min_by("table_name", F.struct("position", "table_name")).alias("first"))
+    tables = tables.join(first, ["catalog", "target"])
+    keys = fks.select("catalog", F.col("child_table").alias("table_name"), F.col("parent_table").alias("first"))
+    joined = tables.where(F.col("table_name") != F.col("first")).join(keys, ["catalog", "table_name", "first"], "left_semi")
+    usable = tables.where(F.col("table_name") == F.col("first")).unionByName(joined)
+    sources = (usable.join(clean_columns(columns).select("catalog", "table_name", "column_name"), ["catalog", "table_name"])
+               .groupBy("catalog", "target", "column_name").agg(F.min_by("table_name", F.struct("position", "table_name")).alias("source_table")))
+    roles = F.when(F.col("target") == fact, F.col("role") == "measure").otherwise(F.col("role").isin("natural_key", "attribute"))
+    wanted = star.where(roles).select("target", "column_name").distinct()
+    return (first.select("catalog", "target").join(wanted, "target")
+            .join(sources, ["catalog", "target", "column_name"], "left").select("catalog", "target", "column_name", "source_table"))
+
+
 def fk_components(columns: DataFrame, fks: DataFrame) -> DataFrame:
     """Connected components of each catalog's key graph (direction ignored).
 

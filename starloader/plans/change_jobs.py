@@ -11,9 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloader.operators import changes, fold, monitoring
-from starloader.sources.tables import read_change_log
-from starloader.session import job
+from starloader.operators import changes, fold, history, monitoring
+from starloader.sources.tables import overwrite_table, read_change_log
+from starloader.session import job, scratch_path
 
 POINT_IN_TIME = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 
@@ -84,6 +84,14 @@ def cdc_point_in_time_state(spark: SparkSession, folder: str, at: dt.datetime =
     return fold.current_state(events)
 
 
+@job
+def cdc_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every document with the time it was valid, for audits and "as of" joins."""
+    path = scratch_path(spark, "versions")
+    overwrite_table(history.versions(decoded_events(spark, folder)), path)
+    return history.with_ends(spark.read.parquet(path))
+
+
 @job
 def cdc_doc_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: writes, patches, deletes, first and last change, alive now."""

@@ -104,6 +104,15 @@ def match_mapping_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("catalog string, mapping string").json(f"{out}/documents")
 
 
+@job
+def star_column_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which source table feeds each column of the star, and which columns a load would leave empty."""
+    columns, fks, star = _inputs(spark, folder)
+    path = scratch_path(spark, "star_mapping")
+    overwrite_table(M.star_mapping(columns, fks, star), path)
+    return M.column_lineage(spark.read.parquet(path), columns, fks, star)
+
+
 @job
 def match_fk_components(spark: SparkSession, folder: str) -> DataFrame:
     """Connected components of each catalog's key graph."""

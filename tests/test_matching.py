@@ -64,6 +64,14 @@ def test_shop_catalog_gives_known_mapping(spark, small_dir):
             M.schema_tree(fks, spark.createDataFrame([("shop", "orderdetails")], "catalog string, root string")).collect()}
     assert tree == {"orderdetails": 0, "orders": 1, "products": 1, "clients": 2, "productlines": 2,
                     "employees": 3, "payments": 3, "offices": 4}
+    mapping = M.star_mapping(columns, fks, star).checkpoint()
+    lineage = {(r.target, r.column_name): r.source_table for r in M.column_lineage(mapping, columns, fks, star).collect()}
+    for (target, column), source in lineage.items():
+        tables = [t for role in ("fact", "main", "related") for t in GOLDEN.get((target, role), [])]
+        usable = [t for t in tables if t == tables[0] or any(k[0] == t and k[2] == tables[0] for k in KEYS)]
+        assert source == next((t for t in usable if column in SHOP[t]), None), (target, column)
+    assert lineage["dim_client", "check_id"] == "payments" and lineage["dim_client", "employee_id"] is None
+    assert {t for t, _ in lineage} == {t for t, _ in GOLDEN}
 
 
 def test_lake_catalog_gives_known_mapping(spark, sf_dir):
