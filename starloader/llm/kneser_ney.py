@@ -114,7 +114,13 @@ def smallest(values: np.ndarray) -> np.ndarray:
 
 
 def packed_rows(name: str, parts: np.ndarray, *columns: np.ndarray) -> pd.DataFrame:
-    """One row for each run of equal ``parts``, with its piece of every column; bytes of equal weight stand together, which compresses well."""
+    """One row for each part, with its piece of every column.
+
+    Pieces are sorted by their first two columns, and bytes of equal weight stand together:
+    both make them compress well.
+    """
+    order = np.lexsort((*columns[1::-1], parts))
+    parts, columns = parts[order], [c[order] for c in columns]
     edges = np.flatnonzero(np.concatenate(([True], parts[1:] != parts[:-1], [True]))) if len(parts) else np.zeros(1, np.int64)
     data, packer = [], zstandard.ZstdCompressor(level=1)
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
