@@ -60,21 +60,27 @@ def denormalize(main: DataFrame, listed: list[tuple[DataFrame, list[tuple[str, s
     tables to join, in mapping order. Columns: the main table's, then each
     listed table's columns not yet present (the earlier table wins a clash).
     Distinct over the whole row, nulls equal.
+
+    Repeated rows are dropped from each table before it is joined. The combinations are then
+    distinct by themselves, so they need not be held and compared, however many a key has.
     """
-    out = main
+    out, same_types = main.distinct(), True
     present = list(main.columns)
     for i, (table, pairs) in enumerate(listed):
         alias = f"_t{i}"
-        t = table.select(*[F.col(c).alias(f"{alias}_{c}") for c in table.columns])
+        keep = [c for c in table.columns if c not in present]
+        needed = dict.fromkeys([*(lcol for _, lcol in pairs), *keep])
+        t = table.select(*[F.col(c).alias(f"{alias}_{c}") for c in needed]).distinct()
         cond = None
         for mcol, lcol in pairs:
             term = F.col(mcol) == F.col(f"{alias}_{lcol}")
             cond = term if cond is None else cond & term
+            same_types &= out.select(mcol).schema[0].dataType == table.select(lcol).schema[0].dataType
         out = out.join(t, cond, "left")
-        keep = [c for c in table.columns if c not in present]
         out = out.select(*present, *[F.col(f"{alias}_{c}").alias(c) for c in keep])
         present += keep
-    return out.distinct()
+    # Keys of another type can be equal to the main one without being equal to each other.
+    return out if same_types else out.distinct()
 
 
 def conform(rows: DataFrame, spec: list[TargetColumn], skip_roles=("surrogate_key",)) -> DataFrame:

@@ -36,3 +36,15 @@ def test_accepted_plus_rejected_equals_extract(spark, sf_dir):
     accepted, rejected = W.validate_keys(looked)
     assert accepted.count() + rejected.count() == load.extract().count()
     assert rejected.where(F.size("missing") == 0).count() == 0
+
+
+def test_wide_rows_are_distinct_without_comparing_the_combinations(spark):
+    main = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (2, "b"), (None, "c")], "id long, name string")
+    paid = spark.createDataFrame([(1, 5.0), (1, 5.0), (1, None), (None, 7.0)], "id long, amount double")
+    orders = spark.createDataFrame([(1, "x"), (1, "y"), (1, "y"), (2, None)], "id long, status string")
+    wide = W.denormalize(main, [(paid, [("id", "id")]), (orders, [("id", "id")])])
+    want = [(1, name, amount, status) for name in ("a", None) for amount in (5.0, None) for status in ("x", "y")]
+    assert sorted(map(repr, map(tuple, wide.collect()))) == sorted(map(repr, [*want, (2, "b", None, None), (None, "c", None, None)]))
+    assert not wide._jdf.queryExecution().optimizedPlan().toString().startswith("Aggregate")
+    as_text = spark.createDataFrame([("1", 5.0), ("01", 5.0)], "id string, amount double")
+    assert W.denormalize(main.where("name = 'a'"), [(as_text, [("id", "id")])]).count() == 1
