@@ -162,6 +162,15 @@ def test_classes_of_paragraphs_equal_all_pairs_where_versions_overlap(spark):
     assert len(split) <= 0.01 * len(near) and len({g for _, g in joined}) == len(joined)
 
 
+def test_every_pair_of_paragraphs_at_the_threshold_is_linked(spark):
+    draw, texts = random.Random(15), []
+    for n in range(1500):
+        words = [f"w{n}x{draw.randrange(10**6)}" for _ in range(24)]
+        texts += [" ".join(words[:22]), " ".join(words[:20] + words[22:])]  # 16 of 20 sequences of five words are shared
+    rows = paragraph_dedup.repeated_paragraphs(docs(spark, texts)).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in rows} == {(i, i - i % 2) for i in range(3000)}
+
+
 def test_passages_inside_long_lines_and_over_short_ones(spark):
     draw = random.Random(13)
     passage, own = sentence(draw, 50), [sentence(draw, 150) for _ in range(6)]
