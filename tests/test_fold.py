@@ -35,6 +35,12 @@ def test_current_state_matches_model(spark, sf_dir, raw_rows):
     assert not diff, diff[:5]
 
 
+def test_images_are_taken_apart_only_once(spark, small_dir):
+    state = fold.current_state(changes.decode(read_change_log(spark, small_dir), dedupe=False))
+    scans = [line for line in state._jdf.queryExecution().sparkPlan().toString().split("\n") if "FileScan" in line]
+    assert scans and not any("after#" in line for line in scans)
+
+
 def test_point_in_time_matches_model(spark, sf_dir, raw_rows):
     from starloader.plans.change_jobs import POINT_IN_TIME, cdc_point_in_time_state
 
