@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from starloader.operators import changes, fold
+from starloader.operators import changes, documents, fold
 from starloader.sources.tables import read_change_log
 from tests import reference_model as M
 
@@ -41,6 +41,13 @@ def test_images_are_taken_apart_only_once(spark, small_dir):
     assert scans and not any("after#" in line for line in scans)
 
 
+def test_nested_objects_are_taken_apart_only_once(spark):
+    fields = spark.createDataFrame([("people", "p1", "home", '{"town":"A","geo":{"x":1}}'), ("people", "p2", "home", '{}')], "collection string, doc_id string, field string, value_json string")
+    found = documents.nested_paths(fields, "people")
+    assert {(r.path, r.field, r.value_json) for r in found.collect()} == {("people_home", "town", '"A"'), ("people_home", "geo", '{"x":1}'), ("people_home_geo", "x", "1")}
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_point_in_time_matches_model(spark, sf_dir, raw_rows):
     from starloader.plans.change_jobs import POINT_IN_TIME, cdc_point_in_time_state
 
