@@ -112,7 +112,7 @@ def lake_from_changes(spark: SparkSession, folder: str, out: str) -> dict[str, D
     alive = fold.alive_documents(events).where(F.col("collection").isin(*COLLECTION_COLUMNS))
     overwrite_table(alive, f"{out}/documents")
     alive = spark.read.parquet(f"{out}/documents")
-    overwrite_table(fold.fold_fields(events, alive), f"{out}/fields")
+    overwrite_table(fold.fold_fields(events), f"{out}/fields")
     fields, lake = spark.read.parquet(f"{out}/fields"), {}
     for name, columns in COLLECTION_COLUMNS.items():
         typed = [(column, _TYPES[kind]) for kind, column in (c.split() for c in columns.split(", "))]

@@ -41,6 +41,11 @@ def test_images_are_taken_apart_only_once(spark, small_dir):
     assert scans and not any("after#" in line for line in scans)
 
 
+def test_fields_are_folded_without_joins(spark, small_dir):
+    state = fold.current_state(changes.decode(read_change_log(spark, small_dir), dedupe=False))
+    assert "Join" not in state._jdf.queryExecution().sparkPlan().toString()
+
+
 def test_nested_objects_are_taken_apart_only_once(spark):
     fields = spark.createDataFrame([("people", "p1", "home", '{"town":"A","geo":{"x":1}}'), ("people", "p2", "home", '{}')], "collection string, doc_id string, field string, value_json string")
     found = documents.nested_paths(fields, "people")
