@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+from starloader.operators import changes
 from starloader.sources.tables import CHANGE_LOG_SCHEMA
 from starloader.streaming import ingest
 from starloader.streaming.buckets import load_versions
@@ -77,6 +78,11 @@ def test_tables_follow_new_fields_types_objects_and_deletes(spark):
     assert cells(spark, next(run(spark, together))) == cells(spark, out)
 
 
+def test_a_copy_of_a_rejected_message_is_one_dead_letter(spark):
+    events, dead = changes.split_messages(spark.createDataFrame([BATCHES[0][2]] * 2, CHANGE_LOG_SCHEMA), dedupe=False)
+    assert [r.offset for r in dead.collect()] == [3] and events.isEmpty()
+
+
 def test_a_batch_writes_only_the_buckets_it_touches(spark):
     many = [message(n, "orders", "c", f"{n:024x}", {"total": n}) for n in range(1, 40)]
     source, out = tempfile.mkdtemp(prefix="messages-"), tempfile.mkdtemp(prefix="apply-")
