@@ -7,6 +7,8 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from starloader.operators import changes
 from starloader.sources.tables import CHANGE_LOG_SCHEMA
 from starloader.streaming import ingest
@@ -78,6 +80,15 @@ def test_tables_follow_new_fields_types_objects_and_deletes(spark):
     assert cells(spark, next(run(spark, together))) == cells(spark, out)
 
 
+def test_nested_objects_are_profiled_without_reading_the_events_again(spark):
+    events, dead = changes.split_messages(spark.createDataFrame([row for batch in BATCHES for row in batch], CHANGE_LOG_SCHEMA))
+    seen = ingest.table_observations(events)
+    assert "after#" not in seen._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.table_name, r.field, r.kind): r.n for r in seen.groupBy("table_name", "field", "kind").agg(F.sum("n").alias("n")).collect()}
+    assert found["employees_school_place", "street", "string"] == 1 and found["employees", "school", "object"] == 2
+    assert found["employees", "age", "integer"] == 2 and found["employees", "age", "string"] == 1
+
+
 def test_a_copy_of_a_rejected_message_is_one_dead_letter(spark):
     events, dead = changes.split_messages(spark.createDataFrame([BATCHES[0][2]] * 2, CHANGE_LOG_SCHEMA), dedupe=False)
     assert [r.offset for r in dead.collect()] == [3] and events.isEmpty()
