@@ -34,7 +34,7 @@ def table_fields(fields: DataFrame, alive: DataFrame) -> DataFrame:
     level = fields.select(F.col("collection").alias("table_name"), "doc_id", "bucket", "field", "value_json")
     while True:
         found.append(level)
-        objects = level.where(J.kind_of_json(F.col("value_json")) == "object").select(
+        objects = level.where(F.col("value_json").startswith("{") & (J.kind_of_json(F.col("value_json")) == "object")).select(
             child_name(F.col("table_name"), F.col("field")).alias("table_name"), "doc_id", "bucket", F.col("value_json").alias("_obj"))
         level = (objects.select(*own, J.text_fields(F.col("_obj")).alias("_raw"), F.explode(J.variant_fields(F.col("_obj"))).alias("field", "_v"))
                  .select(*own, "field", J.value_json(F.col("_v"), F.col("_raw")[F.col("field")]).alias("value_json")))

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 from starloader.operators import changes, fold
+from starloader.sources.tables import read_change_log
 from tests import reference_model as M
 
 TS = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
@@ -80,3 +82,8 @@ def test_redelivery_changes_nothing(spark):
     once = sorted(tuple(r) for r in fold.current_state(changes.decode(raw)).collect())
     twice = sorted(tuple(r) for r in fold.current_state(changes.decode(raw.unionByName(raw), dedupe=False)).collect())
     assert once == twice
+
+
+def test_a_payload_is_parsed_once_for_all_its_fields(spark, small_dir):
+    plan = changes.parse_messages(read_change_log(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"from_json\(StructField\((?:op|before|after|updateDescription|source),", plan)) == 1
