@@ -109,7 +109,8 @@ def lake_from_changes(spark: SparkSession, folder: str, out: str) -> dict[str, D
     """
     events, dead = changes.split_messages(read_change_log(spark, folder))
     overwrite_table(dead, f"{out}/dead_letter")
-    alive = fold.alive_documents(events).where(F.col("collection").isin(*COLLECTION_COLUMNS))
+    events = events.where(F.col("collection").isin(*COLLECTION_COLUMNS))
+    alive = fold.alive_documents(events)
     overwrite_table(alive, f"{out}/documents")
     alive = spark.read.parquet(f"{out}/documents")
     overwrite_table(fold.fold_fields(events), f"{out}/fields")
