@@ -52,3 +52,19 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     got = sorted(((r.doc_id, r.n_shingles, r.component_id) for r in shingle_join.similar_documents(df).collect()), key=str)
     assert got == sorted([(None, 26, 5), (5, 26, 5), (5, 26, 5), (5, 1, 5), (7, 27, 5), (None, 0, None), (None, 1, None)], key=str)
     assert shingle_join.similar_documents(df.where("false")).count() == 0
+
+
+def test_two_sets_alone_with_a_shingle_are_compared_once(spark, monkeypatch):
+    compared, write = [], shingle_join.stored
+
+    def counted(df, name):
+        written = write(df, name)
+        if name == "candidate-pairs":
+            compared.append(written.count())
+        return written
+
+    monkeypatch.setattr(shingle_join, "stored", counted)
+    words = sentence(random.Random(43), 60).split()
+    texts = [" ".join(words), " ".join([*words[:50], *(f"other{k}" for k in range(10))])]
+    assert {r.component_id for r in shingle_join.similar_documents(docs(spark, texts)).collect()} == {0, 1}
+    assert compared == [1, 0]
