@@ -68,3 +68,7 @@ def test_two_sets_alone_with_a_shingle_are_compared_once(spark, monkeypatch):
     texts = [" ".join(words), " ".join([*words[:50], *(f"other{k}" for k in range(10))])]
     assert {r.component_id for r in shingle_join.similar_documents(docs(spark, texts)).collect()} == {0, 1}
     assert compared == [1, 0]
+
+
+def test_a_task_holds_few_shingles():
+    assert 8 * shingle_join.HELD <= 8 << 20  # bytes; sorting them takes several times as much
