@@ -288,6 +288,15 @@ def test_language_model_equals_the_plain_formula(spark, order, per_file):
         assert sum(probability((*history, b)) for b in [*words, "unseen"]) == pytest.approx(1)
 
 
+def test_packed_counts_take_no_more_memory_when_unpacked():
+    numbers, counts = np.arange(300, dtype=np.uint32), np.full(300, 200)
+    rows = kneser_ney.packed_rows("made up", np.zeros(300, np.int64), numbers, counts)
+    found = kneser_ney.unpacked(rows["data"])
+    assert [c.dtype.itemsize for c in found] == [2, 1]
+    keys, sums = kneser_ney.summed(found[0] // 100, found[1])
+    assert (keys.tolist(), sums.tolist()) == ([0, 1, 2], [20000] * 3)
+
+
 def test_language_model_of_no_texts(spark):
     model = kneser_ney.train(docs(spark, ["x"]).limit(0))
     row = kneser_ney.scores(docs(spark, ["a b"]), model).first()
