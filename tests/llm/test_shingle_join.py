@@ -2,6 +2,7 @@
 
 import random
 
+import pandas as pd
 import pytest
 
 from starloader.llm import shingle_join
@@ -72,3 +73,10 @@ def test_two_sets_alone_with_a_shingle_are_compared_once(spark, monkeypatch):
 
 def test_a_task_holds_few_shingles():
     assert 8 * shingle_join.HELD <= 8 << 20  # bytes; sorting them takes several times as much
+
+
+def test_short_texts_are_handled_many_at_a_time():
+    frames = [pd.DataFrame({"doc_id": [k], "text": ["x" * 1000]}) for k in range(1000)]
+    found = list(shingle_join._gathered(iter(frames)))
+    assert pd.concat(found)["doc_id"].tolist() == list(range(1000))
+    assert len(found) == 4
