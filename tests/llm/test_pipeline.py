@@ -44,6 +44,15 @@ def test_stages_decide_and_keep_the_other_columns(spark, corpus, stage, gone):
     assert STAGES[stage](spark, docs.where("false"), folder).count() == 0
 
 
+@pytest.mark.parametrize("stage", ["language identification", "repeated paragraphs", "benchmark decontamination"])
+def test_stages_read_each_text_once(spark, corpus, capsys, stage):
+    docs, _, folder = corpus
+    kept = STAGES[stage](spark, docs, folder)
+    capsys.readouterr()
+    kept.explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_tokens_of_every_row(spark, corpus):
     docs, texts, folder = corpus
     rows = STAGES["byte-level BPE"](spark, docs, folder).collect()
