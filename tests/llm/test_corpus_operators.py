@@ -297,6 +297,19 @@ def test_packed_counts_take_no_more_memory_when_unpacked():
     assert (keys.tolist(), sums.tolist()) == ([0, 1, 2], [20000] * 3)
 
 
+def test_stored_counts_and_word_numbers_take_few_bytes():
+    counts = np.array([1, 254, 255, 256, 1 << 40] + [3] * 995)
+    data = kneser_ney.Counts.packed(counts)
+    at = np.array([[4, 0], [2, 999], [3, 1]])
+    assert (kneser_ney.Counts(data)[at] == counts[at]).all() and len(data) < 1100
+    for top, width in (((1 << 24) - 1, 3), ((1 << 32) - 1, 4)):
+        numbers = np.array([top, 0, 65535, 65536] * 250)
+        data = kneser_ney.WordNumbers.packed(numbers)
+        assert (kneser_ney.WordNumbers(data)[np.arange(1000)] == numbers).all() and len(data) == 8 + 1000 * width
+    for kind in (kneser_ney.Counts, kneser_ney.WordNumbers):
+        assert len(kind(kind.packed(np.empty(0, np.int64)))[np.empty(0, np.int64)]) == 0
+
+
 def test_language_model_of_no_texts(spark):
     model = kneser_ney.train(docs(spark, ["x"]).limit(0))
     row = kneser_ney.scores(docs(spark, ["a b"]), model).first()
